@@ -79,25 +79,37 @@ def is_click(classified: DataFrame) -> Column:
     return classified["reject_reason"].isNull() & (classified["course_id"] != 0)
 
 
+def keep_distinct(classified: DataFrame, columns: list, keep: Column) -> DataFrame:
+    """Distinct records (by topic, partition and offset) for which ``keep`` holds.
+
+    Copies are exact, so grouping on the key and the kept columns drops them in a
+    hash aggregate. ``keep`` is aggregated too and tested only after the
+    aggregate: a filter there cannot be pushed below it into the parse, where
+    Catalyst would otherwise inline the whole decode-and-split chain once per
+    reference.
+    """
+    names = [c if isinstance(c, str) else c._jc.toString() for c in columns]
+    return (classified.select(*RECORD_KEY, *columns, keep.alias("_keep"))
+            .groupBy(*RECORD_KEY, *names).agg(F.max("_keep").alias("_keep"))
+            .where(F.col("_keep")).drop("_keep"))
+
+
 def parse_access_log(records: DataFrame) -> DataFrame:
     """Well-formed lines split into client, compact time, path, status and referer.
 
     Non-course pages are kept; so are lines whose course id is malformed, which
     ``access_log_rejects`` also lists as rejects.
     """
-    return (classify(records).where(is_parsed())
-            .select(*RECORD_KEY, *PARSED_COLUMNS)
-            .dropDuplicates(RECORD_KEY))
+    return keep_distinct(classify(records), PARSED_COLUMNS, is_parsed())
 
 
 def access_log_rejects(records: DataFrame, strict: bool = False) -> DataFrame:
     """Records whose line does not parse or whose course id is malformed, with a reason.
 
-    With ``strict=True`` the rejects are counted and any reject raises instead.
+    With ``strict=True`` any reject raises instead.
     """
-    rejects = (classify(records).where(F.col("reject_reason").isNotNull())
-               .select(*RECORD_KEY, "line", F.col("reject_reason").alias("reason"))
-               .dropDuplicates(RECORD_KEY))
+    classified = classify(records).withColumnRenamed("reject_reason", "reason")
+    rejects = keep_distinct(classified, ["line", "reason"], F.col("reason").isNotNull())
     if strict:
         first = rejects.limit(1).collect()
         if first:
@@ -107,16 +119,13 @@ def access_log_rejects(records: DataFrame, strict: bool = False) -> DataFrame:
 
 def normalize_time(records: DataFrame) -> DataFrame:
     """Compact time key and epoch milliseconds (log time read as UTC) of each parsed line."""
-    return (classify(records).where(is_parsed())
-            .select(*RECORD_KEY, "time", alf.epoch_millis(F.col("time")).alias("epoch_ms"))
-            .dropDuplicates(RECORD_KEY))
+    parsed = keep_distinct(classify(records), ["time"], is_parsed())
+    return parsed.withColumn("epoch_ms", alf.epoch_millis(F.col("time")))
 
 
 def course_ids(records: DataFrame) -> DataFrame:
     """Course id of each parsed line: a number, 0 for other pages, null if malformed."""
-    return (classify(records).where(is_parsed())
-            .select(*RECORD_KEY, "path", "course_id")
-            .dropDuplicates(RECORD_KEY))
+    return keep_distinct(classify(records), ["path", "course_id"], is_parsed())
 
 
 def with_click_keys(classified: DataFrame) -> DataFrame:
@@ -128,34 +137,28 @@ def with_click_keys(classified: DataFrame) -> DataFrame:
 def course_clicks(records: DataFrame) -> DataFrame:
     """Clean course-page clicks, one per distinct record; any status counts."""
     classified = classify(records)
-    return (classified.where(is_click(classified))
-            .select(*RECORD_KEY, "ip", "time", "course_id", "status_code", "referer")
-            .dropDuplicates(RECORD_KEY))
+    return keep_distinct(classified, ["ip", "time", "course_id", "status_code", "referer"],
+                         is_click(classified))
 
 
 def referer_hosts(records: DataFrame) -> DataFrame:
     """Each click's referer and referring host ('' when there is none)."""
-    classified = classify(records)
-    return (classified.where(is_click(classified))
-            .select(*RECORD_KEY, "referer", alf.referer_host(F.col("referer")).alias("host"))
-            .dropDuplicates(RECORD_KEY))
+    classified = with_click_keys(classify(records))
+    return keep_distinct(classified, ["referer", "host"], is_click(classified))
 
 
 def referred_clicks(records: DataFrame) -> DataFrame:
     """Clicks that came with a non-empty referring host, with their log day."""
     classified = with_click_keys(classify(records))
-    return (classified.where(is_click(classified) & (F.col("host") != ""))
-            .select(*RECORD_KEY, "day", "course_id", "host")
-            .dropDuplicates(RECORD_KEY))
+    return keep_distinct(classified, ["day", "course_id", "host"],
+                         is_click(classified) & (F.col("host") != ""))
 
 
 def click_keys(records: DataFrame) -> DataFrame:
-    """The narrow form of clicks that the counters need: key, day, host and course.
+    """The narrow form of clicks that the counters need: arrival time, day, host and course.
 
     Copies are dropped after the projection, so the de-duplicating shuffle moves
     only these few columns.
     """
     classified = with_click_keys(classify(records))
-    return (classified.where(is_click(classified))
-            .select(*RECORD_KEY, "timestamp", "day", "host", "course_id")
-            .dropDuplicates(RECORD_KEY))
+    return keep_distinct(classified, ["timestamp", "day", "host", "course_id"], is_click(classified))

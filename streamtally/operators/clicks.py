@@ -104,18 +104,18 @@ def click_reconciliation(records: DataFrame) -> DataFrame:
     """Per topic: distinct records and copies, and how they split into clicks,
     non-course lines and rejects. clicks + non_course + rejects = records."""
     classified = al.classify(records)
-    outcome = (F.when(al.is_click(classified), F.lit("click"))
-               .when(classified["reject_reason"].isNull(), F.lit("non_course"))
-               .otherwise(F.lit("reject")))
+    outcome = (F.when(al.is_click(classified), F.lit(0))
+               .when(classified["reject_reason"].isNull(), F.lit(1))
+               .otherwise(F.lit(2)))
     per_record = (classified.select("topic", "partition", "offset", outcome.alias("outcome"))
                   .groupBy("topic", "partition", "offset")
-                  .agg(F.count(F.lit(1)).alias("deliveries"), F.first("outcome").alias("outcome")))
+                  .agg(F.count(F.lit(1)).alias("deliveries"), F.max("outcome").alias("outcome")))
     return per_record.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("deliveries") - 1).cast("bigint").alias("copies"),
-        F.count_if(F.col("outcome") == "click").alias("clicks"),
-        F.count_if(F.col("outcome") == "non_course").alias("non_course"),
-        F.count_if(F.col("outcome") == "reject").alias("rejects"),
+        F.count_if(F.col("outcome") == 0).alias("clicks"),
+        F.count_if(F.col("outcome") == 1).alias("non_course"),
+        F.count_if(F.col("outcome") == 2).alias("rejects"),
     )
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from streamtally.operators import access_log as al
 from streamtally.operators import clicks as ck
 from streamtally.operators import topics as tp
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, spread
 from streamtally.sources.topics import RECORD_KEY
 
 LOG_TABLE = "log_records"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LOG_TABLE)
+    return spread(read_table(spark, tables_dir, LOG_TABLE))
 
 
 def topic_record_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from streamtally.operators import counters as ops
 from streamtally.session import new_run_dir
 from streamtally.sinks import snapshots
 from streamtally.sinks.counter_store import CounterStore
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, spread
 
 INCREMENTS_TABLE = "counter_increments"
 LOOKUPS_TABLE = "key_lookups"
@@ -68,7 +68,7 @@ def counter_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counter_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Existing counter totals plus the access log's click counts."""
     store = _loaded_store(spark, tables_dir, "counter_merge")
-    new_counts = ck.both_counter_tables(read_table(spark, tables_dir, LOG_TABLE))
+    new_counts = ck.both_counter_tables(spread(read_table(spark, tables_dir, LOG_TABLE)))
     for counter in (ck.COURSE_COUNTER, ck.REFERRAL_COUNTER):
         store.write_batch(new_counts.where(F.col("counter") == counter)
                           .select("row_key", F.col("click_count").alias("delta")),
@@ -78,7 +78,7 @@ def counter_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both click counter tables built from the access log: (counter, row_key, click_count)."""
-    return ck.both_counter_tables(read_table(spark, tables_dir, LOG_TABLE))
+    return ck.both_counter_tables(spread(read_table(spark, tables_dir, LOG_TABLE)))
 
 
 def click_counter_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def backfill_click_counters(spark: SparkSession, records: DataFrame, out_root: s
 def click_stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilt click counter tables from the whole retained access log."""
     out_root = new_run_dir(spark, "click_stats_backfill")
-    backfill_click_counters(spark, read_table(spark, tables_dir, LOG_TABLE), out_root)
+    backfill_click_counters(spark, spread(read_table(spark, tables_dir, LOG_TABLE)), out_root)
     return snapshots.read_latest(spark, f"{out_root}/click_counters").select(
         "counter", "row_key", "click_count")
 
