@@ -44,13 +44,12 @@ def landed_lines(whole_files: DataFrame, root: str) -> DataFrame:
     so carriage returns and other white space stay part of the line, and a final
     line feed does not make an extra empty line.
     """
-    prefix = root.rstrip("/") + "/"
-    path = F.regexp_replace(F.input_file_name(), "^file:", "")
+    path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    relative = F.regexp_extract(path, "\\Q" + root.strip("/") + "\\E/(.*)$", 1)
     text = F.col("value")
     body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
     lines = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
-    return (whole_files.select(F.replace(F.url_decode(path), F.lit(prefix), F.lit("")).alias("file_name"),
-                               F.posexplode(lines).alias("pos0", "value"))
+    return (whole_files.select(relative.alias("file_name"), F.posexplode(lines).alias("pos0", "value"))
             .select("file_name", (F.col("pos0") + 1).cast("int").alias("line_no"), "value"))
 
 
