@@ -123,21 +123,16 @@ def both_counter_tables(records: DataFrame) -> DataFrame:
     """Both counter tables in one pass: (counter, row_key, click_count).
 
     The clicks are parsed and de-duplicated once; one grouping-sets aggregate then
-    produces the course counters and the referral counters together, so the log
-    is scanned once and shuffled once more.
+    counts (day, course) and (day, host, course) together, and one projection
+    names each row's table. The log is scanned once and each shuffle runs once.
     """
-    keys = al.click_keys(records).withColumn("referred", F.col("host") != "")
+    keys = al.click_keys(records)
     agg = keys.groupingSets(
         [["day", "course_id"], ["day", "host", "course_id"]], "day", "host", "course_id"
-    ).agg(F.count(F.lit(1)).alias("all_clicks"),
-          F.count_if("referred").alias("referred_clicks"),
-          F.grouping("host").alias("host_rolled_up"))
-    course = agg.where(F.col("host_rolled_up") == 1).select(
-        F.lit(COURSE_COUNTER).alias("counter"),
-        course_row_key(F.col("day"), F.col("course_id")).alias("row_key"),
-        F.col("all_clicks").alias("click_count"))
-    referral = agg.where((F.col("host_rolled_up") == 0) & (F.col("host") != "")).select(
-        F.lit(REFERRAL_COUNTER).alias("counter"),
-        referral_row_key(F.col("day"), F.col("host"), F.col("course_id")).alias("row_key"),
-        F.col("referred_clicks").alias("click_count"))
-    return course.unionByName(referral)
+    ).agg(F.count(F.lit(1)).alias("click_count"), F.grouping("host").alias("_course_row"))
+    course_row = F.col("_course_row") == 1
+    return agg.where(course_row | (F.col("host") != "")).select(
+        F.when(course_row, F.lit(COURSE_COUNTER)).otherwise(F.lit(REFERRAL_COUNTER)).alias("counter"),
+        F.when(course_row, course_row_key(F.col("day"), F.col("course_id")))
+        .otherwise(referral_row_key(F.col("day"), F.col("host"), F.col("course_id"))).alias("row_key"),
+        "click_count")

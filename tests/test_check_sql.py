@@ -1,5 +1,7 @@
 """Every job with a DuckDB statement returns the same rows as that statement."""
 
+import os
+
 import pytest
 
 from streamtally.plans import access_log_jobs, blacklist_jobs, counter_jobs, stream_jobs, word_jobs
@@ -17,9 +19,11 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", sorted(check_sql()))
-def test_job_matches_check_sql(spark, sf001, name):
-    df = job(name)(spark, sf001)
-    cols, expected = duckdb_rows(check_sql()[name], sf001)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_job_matches_check_sql(spark, name, tables):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    df = job(name)(spark, folder)
+    cols, expected = duckdb_rows(check_sql()[name], folder)
     assert df.columns == cols
     got = spark_rows(df)
     assert got == expected, diff(got, expected)
