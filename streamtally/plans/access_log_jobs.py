@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from streamtally.operators import access_log as al
 from streamtally.operators import clicks as ck
 from streamtally.operators import topics as tp
+from streamtally.session import new_run_dir
+from streamtally.sinks import snapshots
 from streamtally.sources.tables import read_table, spread
 from streamtally.sources.topics import RECORD_KEY
 
@@ -32,9 +34,15 @@ def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.parse_access_log(_records(spark, tables_dir))
 
 
-def access_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot be parsed or have a malformed course id, with a reason."""
-    return al.access_log_rejects(_records(spark, tables_dir))
+def access_log_rejects(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Quarantine records that cannot be parsed or have a malformed course id, with a reason.
+
+    The rejects are published as a table and read back; with ``strict=True`` any
+    reject fails the job instead.
+    """
+    table = f"{new_run_dir(spark, 'access_log_rejects')}/rejects"
+    snapshots.publish(al.access_log_rejects(_records(spark, tables_dir), strict=strict), table)
+    return snapshots.read_latest(spark, table)
 
 
 def normalize_time(spark: SparkSession, tables_dir: str) -> DataFrame:

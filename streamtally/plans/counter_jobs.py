@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import access_log as al
-from streamtally.operators import cells
 from streamtally.operators import clicks as ck
 from streamtally.operators import counters as ops
 from streamtally.session import new_run_dir
 from streamtally.sinks import snapshots
+from streamtally.sinks.cell_store import CellStore
 from streamtally.sinks.counter_store import CounterStore
 from streamtally.sources.tables import read_table, spread
 
@@ -111,11 +111,17 @@ def click_stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         "counter", "row_key", "click_count")
 
 
+def _loaded_cells(spark: SparkSession, tables_dir: str, name: str) -> CellStore:
+    store = CellStore(spark, f"{new_run_dir(spark, name)}/cells")
+    store.put(read_table(spark, tables_dir, CELLS_TABLE))
+    return store
+
+
 def cell_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current text of every written cell; the latest write wins."""
-    return cells.latest_cells(read_table(spark, tables_dir, CELLS_TABLE))
+    """Append every cell write to a cell store and read each cell's current text."""
+    return _loaded_cells(spark, tables_dir, "cell_upsert").cells()
 
 
 def cell_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest info:click_count cell of each row as raw text and as a number."""
-    return cells.typed_click_counts(read_table(spark, tables_dir, CELLS_TABLE))
+    return _loaded_cells(spark, tables_dir, "cell_click_counts").click_counts()

@@ -72,7 +72,7 @@ def _interval_counts(spark: SparkSession, lines: DataFrame, time_col: str, name:
                      text_col: str = "value") -> DataFrame:
     run = new_run_dir(spark, name)
     _await(ws.start_interval_counts(lines, time_col, f"{run}/out", f"{run}/checkpoint",
-                                    text_col=text_col, trigger=None))
+                                    text_col=text_col, trigger=None, show=True))
     return ws.read_interval_counts(spark, f"{run}/out")
 
 
@@ -134,7 +134,7 @@ def sql_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 5-second batch, word counts by SQL over the batch's view ``words``."""
     run = new_run_dir(spark, "sql_word_count")
     _await(ws.start_sql_interval_counts(_lines_stream(spark, tables_dir), "arrived", f"{run}/out",
-                                        f"{run}/checkpoint", trigger=None, show=False))
+                                        f"{run}/checkpoint", trigger=None, show=True))
     return ws.read_sql_interval_counts(spark, f"{run}/out")
 
 
@@ -144,7 +144,8 @@ def blacklist_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = read_table(spark, tables_dir, VISITORS_TABLE).schema
     lines = stream_table(spark, tables_dir, VISITORS_TABLE, schema)
     _await(bls.start_blacklist_filter(lines, read_table(spark, tables_dir, BLACKLIST_TABLE),
-                                      f"{run}/kept", f"{run}/rejects", f"{run}/checkpoint", trigger=None))
+                                      f"{run}/kept", f"{run}/rejects", f"{run}/checkpoint", trigger=None,
+                                      show=True))
     return bls.read_kept(spark, f"{run}/kept")
 
 

@@ -100,3 +100,23 @@ def test_prefix_filter_reaches_the_scan(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "StringStartsWith(row_key,20181111)" in plan
     assert df.where(F.col("click_count") == 8).count() == 1
+
+
+def test_merge_into_store_is_idempotent(spark, scratch):
+    store = CounterStore(spark, f"{scratch}/counters")
+    store.write_history(increments(spark, [("w", 0, "a", "k", 5), ("w", 0, "a", "j", 1)]))
+    new = spark.createDataFrame([("k", 2), ("n", 3)], "row_key string, delta long")
+    for _ in range(2):
+        store.write_batch(new, "a", "merge", 0)
+    assert totals_of(store.totals()) == {("a", "k"): 7, ("a", "j"): 1, ("a", "n"): 3}
+
+
+def test_cell_store_appends_and_reads_latest(spark, scratch):
+    from streamtally.sinks.cell_store import CellStore
+    store = CellStore(spark, f"{scratch}/cells")
+    puts = spark.createDataFrame([(1, "r", "info", "click_count", "1"), (2, "r", "info", "click_count", "2")],
+                                 "seq long, row_key string, family string, qualifier string, value string")
+    store.put(puts)
+    store.put(puts.where("seq = 1"))
+    assert [(r.row_key, r.value) for r in store.cells().collect()] == [("r", "2")]
+    assert [(r.raw, r.click_count) for r in store.click_counts().collect()] == [("2", 2)]
