@@ -32,8 +32,9 @@ def sql_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words holding at least 0.1% of all tokens, with their counts."""
-    return wops.frequent_words(spread(read_table(spark, tables_dir, LINES_TABLE)), phi=FREQUENT_PHI)
+    """Words holding at least 0.1% of all tokens, with their exact counts, in bounded memory."""
+    return wops.frequent_words(spread(read_table(spark, tables_dir, LINES_TABLE)), phi=FREQUENT_PHI,
+                               eps=FREQUENT_EPS)
 
 
 def agent_event_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,3 +25,8 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, writer: str | None
 def read_batches(spark, path: str) -> DataFrame:
     """Every stored batch under ``path``."""
     return spark.read.parquet(path)
+
+
+def stored_batch(spark, path: str, batch_id: int) -> DataFrame:
+    """The rows stored for one batch (read back from its partition)."""
+    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")

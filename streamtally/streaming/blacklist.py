@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.operators import blacklist as bl
 from streamtally.sinks.console import show_batch
 from streamtally.streaming import runner
-from streamtally.streaming.batches import overwrite_batch
+from streamtally.streaming.batches import overwrite_batch, stored_batch
 
 TRIGGER = "5 seconds"
 
@@ -30,7 +30,7 @@ def start_blacklist_filter(lines: DataFrame, blacklist: DataFrame, out_path: str
         overwrite_batch(kept, out_path, batch_id)
         overwrite_batch(bl.rejected_lines(batch).select(*keep), rejects_path, batch_id)
         if show:
-            show_batch(kept, f"batch {batch_id}")
+            show_batch(stored_batch(batch.sparkSession, out_path, batch_id), f"batch {batch_id}")
 
     return runner.start(lines.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
