@@ -13,8 +13,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution with skew-join splitting,
-# UTC session time, and a state store that keeps large streaming state off-heap.
+# UTC session time, a state store that keeps large streaming state off-heap, and
+# a bounded number of listing tasks for tables with many batch partitions.
 RECOMMENDED_CONF = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -40,7 +40,11 @@ class CounterStore:
 
     @staticmethod
     def _write(df: DataFrame, root: str) -> None:
-        (df.repartition("counter", "writer", "batch_id")
+        # One task per batch partition keeps each batch in one file; the explicit
+        # task count stops adaptive execution from coalescing many small batches
+        # into one task that would then create every batch folder in turn.
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        (df.repartition(slots, "counter", "writer", "batch_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("counter", "writer", "batch_id").parquet(root))
 
