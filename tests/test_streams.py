@@ -97,3 +97,45 @@ def test_word_streams_match_batch_and_survive_restart(spark, sf0001, scratch):
     updates = ws.read_running_updates(spark, f"{scratch}/updates")
     last = updates.groupBy("word").agg(F.max_by("count", "batch_start").alias("count"))
     assert rows(last, "word", "count") == expected
+
+
+def test_topic_intake_each_record_once_across_restarts(spark, sf0001, scratch):
+    from streamtally.streaming import intake
+    log = read_table(spark, sf0001, "log_records")
+    staged = f"{scratch}/staged"
+    land(log, staged, 3, "timestamp")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for phase in ([1], [2, 3]):
+        for piece in phase:
+            os.rename(f"{staged}/part-{piece:03d}", f"{landing}/part-{piece:03d}")
+        records = archived_records(spark, f"{landing}/*", max_files_per_trigger=1)
+        query = intake.start_file_sink(intake.topic_intake(records), f"{scratch}/out", f"{scratch}/checkpoint")
+        query.awaitTermination()
+    out = spark.read.parquet(f"{scratch}/out")
+    expected = log.dropDuplicates(["topic", "partition", "offset"])
+    assert out.count() == expected.count()
+    assert rows(out, "topic", "partition", "offset") == rows(expected, "topic", "partition", "offset")
+
+
+def test_strict_click_batch_refuses_rejects(spark, sf0001, scratch):
+    log = read_table(spark, sf0001, "log_records")
+    stats = ClickStats(spark, f"{scratch}/out")
+    with pytest.raises(ValueError):
+        stats.process_batch(log, 0, strict=True)
+
+
+def test_landed_lines_keep_carriage_returns(spark, scratch):
+    from streamtally.streaming import intake
+    folder = f"{scratch}/landing"
+    os.makedirs(f"{folder}/day")
+    # Made-up file contents for the test.
+    with open(f"{folder}/day/a.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("x y\r\n\n  z\t\n")
+    with open(f"{folder}/b.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("last line without newline")
+    stream = intake.landed_file_stream(spark, folder, max_files_per_trigger=1)
+    intake.start_file_sink(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = rows(spark.read.parquet(f"{scratch}/out"), "file_name", "line_no", "value")
+    assert got == [("b.txt", 1, "last line without newline"), ("day/a.txt", 1, "x y\r"),
+                   ("day/a.txt", 2, ""), ("day/a.txt", 3, "  z\t")]
