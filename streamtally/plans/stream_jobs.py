@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from streamtally.session import new_run_dir
 from streamtally.sources.files import AGENT_EVENT_SCHEMA
 from streamtally.sources.tables import read_table, stream_table, table_path
-from streamtally.sources.topics import ACCESS_LOG_TOPICS, archived_records
+from streamtally.sources.topics import ACCESS_LOG_TOPICS, RECORD_SCHEMA, archived_records
 from streamtally.streaming import blacklist as bls
 from streamtally.streaming import intake
 from streamtally.streaming import words as ws
+from streamtally.streaming.batches import read_batches
 from streamtally.streaming.click_stats import ClickStats
 
 LOG_TABLE = "log_records"
@@ -111,7 +112,8 @@ def word_count_to_database(spark: SparkSession, tables_dir: str, jdbc: dict | No
                                          f"{run}/checkpoint", trigger=None, jdbc=jdbc))
     if jdbc:
         return spark.read.jdbc(jdbc["url"], jdbc["table"], properties=dict(jdbc.get("properties") or {}))
-    return spark.read.parquet(f"{run}/out").select("word", "wordcount")
+    return read_batches(spark, f"{run}/out", "word string, wordcount bigint, batch_id bigint").select(
+        "word", "wordcount")
 
 
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +156,8 @@ def topic_intake(spark: SparkSession, tables_dir: str, topics: str = ACCESS_LOG_
     run = new_run_dir(spark, "topic_intake")
     records = archived_records(spark, table_path(tables_dir, LOG_TABLE), topics)
     _await(intake.start_file_sink(intake.topic_intake(records), f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out")
+    return read_batches(spark, f"{run}/out", RECORD_SCHEMA).select(
+        "topic", "partition", "offset", "key", "value", "timestamp")
 
 
 def agent_event_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +165,7 @@ def agent_event_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "agent_event_intake")
     events = stream_table(spark, tables_dir, EVENTS_TABLE, AGENT_EVENT_SCHEMA)
     _await(intake.start_file_sink(events, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select("headers", "body", "landed")
+    return read_batches(spark, f"{run}/out", AGENT_EVENT_SCHEMA).select("headers", "body", "landed")
 
 
 def publish_clean_clicks(spark: SparkSession, tables_dir: str, brokers: str | None = None,
@@ -178,7 +181,7 @@ def publish_clean_clicks(spark: SparkSession, tables_dir: str, brokers: str | No
     if brokers:
         return (spark.read.format("kafka").option("kafka.bootstrap.servers", brokers)
                 .option("subscribe", topic).load().select(F.col("value").cast("string")))
-    return spark.read.parquet(f"{run}/outbox").select("value")
+    return read_batches(spark, f"{run}/outbox", "key binary, value string").select("value")
 
 
 def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,4 +189,5 @@ def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "batch_preview")
     _await(intake.start_preview(_lines_stream(spark, tables_dir), f"{run}/checkpoint", trigger=None,
                                 keep_path=f"{run}/shown"))
-    return spark.read.parquet(f"{run}/shown")
+    schema = read_table(spark, tables_dir, LINES_TABLE).schema.add("batch_id", "bigint")
+    return read_batches(spark, f"{run}/shown", schema)

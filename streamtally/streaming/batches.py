@@ -22,9 +22,13 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, writer: str | None
      .partitionBy(*parts).parquet(path))
 
 
-def read_batches(spark, path: str) -> DataFrame:
-    """Every stored batch under ``path``."""
-    return spark.read.parquet(path)
+def read_batches(spark, path: str, schema: str) -> DataFrame:
+    """Every stored batch under ``path``; empty with ``schema`` when none was written."""
+    from streamtally.sinks import files
+
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stored_batch(spark, path: str, batch_id: int) -> DataFrame:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import blacklist as bl
 from streamtally.sinks.console import show_batch
 from streamtally.streaming import runner
-from streamtally.streaming.batches import overwrite_batch, stored_batch
+from streamtally.streaming.batches import overwrite_batch, read_batches, stored_batch
 
 TRIGGER = "5 seconds"
 
@@ -35,12 +34,14 @@ def start_blacklist_filter(lines: DataFrame, blacklist: DataFrame, out_path: str
     return runner.start(lines.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
-def read_kept(spark: SparkSession, out_path: str, keep: tuple[str, ...] = ("line_id", "value")) -> DataFrame:
-    """Lines the filter passed on."""
-    return spark.read.parquet(out_path).select(*keep)
+LINE_SCHEMA = "line_id bigint, value string, batch_id bigint"
 
 
-def read_rejects(spark: SparkSession, rejects_path: str,
-                 keep: tuple[str, ...] = ("line_id", "value")) -> DataFrame:
-    """Lines the filter quarantined."""
-    return spark.read.parquet(rejects_path).select(*[F.col(c) for c in keep])
+def read_kept(spark: SparkSession, out_path: str) -> DataFrame:
+    """Lines the filter passed on: (line_id, value)."""
+    return read_batches(spark, out_path, LINE_SCHEMA).select("line_id", "value")
+
+
+def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Lines the filter quarantined: (line_id, value)."""
+    return read_batches(spark, rejects_path, LINE_SCHEMA).select("line_id", "value")

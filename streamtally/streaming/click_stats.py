@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamtally.operators import access_log as al
 from streamtally.operators import clicks as ck
+from streamtally.sinks import files
 from streamtally.sinks.counter_store import CounterStore
 from streamtally.sources.topics import RECORD_KEY
 from streamtally.streaming import runner
@@ -35,6 +36,13 @@ from streamtally.streaming.batches import overwrite_batch
 DEFAULT_WRITER = "click_stats"
 DEDUPE_DELAY = "1 hour"
 
+# Schemas of the stored tables, for reading a table no batch has written yet.
+COURSE_DELTA_SCHEMA = ("batch_start timestamp, day string, course_id int, row_key string, delta bigint, "
+                       "writer string, batch_id bigint")
+REFERRAL_DELTA_SCHEMA = ("batch_start timestamp, day string, host string, course_id int, row_key string, "
+                         "delta bigint, writer string, batch_id bigint")
+REJECT_SCHEMA = "topic string, partition int, offset bigint, line string, reason string"
+
 
 def drop_redeliveries(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
     """Stream of records with redelivered copies removed, using bounded state."""
@@ -83,16 +91,21 @@ class ClickStats:
             lambda batch, batch_id: self.process_batch(batch, batch_id, strict))
         return runner.start(writer, checkpoint, interval, name=None)
 
+    def _deltas(self, counter: str, schema: str) -> DataFrame:
+        if not files.exists(self.spark, self.store.table(counter)):
+            return self.spark.createDataFrame([], schema)
+        return self.store.deltas(counter)
+
     def course_counters(self) -> DataFrame:
         """Course counter table: (row_key, day, course_id, click_count)."""
-        return (self.store.deltas(ck.COURSE_COUNTER)
+        return (self._deltas(ck.COURSE_COUNTER, COURSE_DELTA_SCHEMA)
                 .groupBy("day", "course_id").agg(F.sum("delta").cast("bigint").alias("click_count"))
                 .select(ck.course_row_key(F.col("day"), F.col("course_id")).alias("row_key"),
                         "day", "course_id", "click_count"))
 
     def referral_counters(self) -> DataFrame:
         """Referral counter table: (row_key, day, host, course_id, click_count)."""
-        return (self.store.deltas(ck.REFERRAL_COUNTER)
+        return (self._deltas(ck.REFERRAL_COUNTER, REFERRAL_DELTA_SCHEMA)
                 .groupBy("day", "host", "course_id")
                 .agg(F.sum("delta").cast("bigint").alias("click_count"))
                 .select(ck.referral_row_key(F.col("day"), F.col("host"), F.col("course_id")).alias("row_key"),
@@ -100,16 +113,18 @@ class ClickStats:
 
     def course_increments(self) -> DataFrame:
         """Course increments per arrival interval: (batch_start, day, course_id, delta)."""
-        return (self.store.deltas(ck.COURSE_COUNTER)
+        return (self._deltas(ck.COURSE_COUNTER, COURSE_DELTA_SCHEMA)
                 .groupBy("batch_start", "day", "course_id")
                 .agg(F.sum("delta").cast("bigint").alias("delta")))
 
     def referral_increments(self) -> DataFrame:
         """Referral increments per arrival interval: (batch_start, day, host, course_id, delta)."""
-        return (self.store.deltas(ck.REFERRAL_COUNTER)
+        return (self._deltas(ck.REFERRAL_COUNTER, REFERRAL_DELTA_SCHEMA)
                 .groupBy("batch_start", "day", "host", "course_id")
                 .agg(F.sum("delta").cast("bigint").alias("delta")))
 
     def rejects(self) -> DataFrame:
         """Quarantined records: (topic, partition, offset, line, reason)."""
+        if not files.exists(self.spark, self.rejects_path):
+            return self.spark.createDataFrame([], REJECT_SCHEMA)
         return self.spark.read.parquet(self.rejects_path).select(*RECORD_KEY, "line", "reason")

@@ -139,3 +139,13 @@ def test_landed_lines_keep_carriage_returns(spark, scratch):
     got = rows(spark.read.parquet(f"{scratch}/out"), "file_name", "line_no", "value")
     assert got == [("b.txt", 1, "last line without newline"), ("day/a.txt", 1, "x y\r"),
                    ("day/a.txt", 2, ""), ("day/a.txt", 3, "  z\t")]
+
+
+def test_readers_of_unwritten_outputs_are_empty(spark, scratch):
+    from streamtally.streaming import blacklist as bls
+    stats = ClickStats(spark, f"{scratch}/never")
+    assert stats.course_counters().count() == 0
+    assert stats.referral_counters().count() == 0
+    assert stats.rejects().count() == 0
+    assert ws.read_interval_counts(spark, f"{scratch}/none").count() == 0
+    assert bls.read_kept(spark, f"{scratch}/none").count() == 0
