@@ -189,5 +189,5 @@ def batch_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "batch_preview")
     _await(intake.start_preview(_lines_stream(spark, tables_dir), f"{run}/checkpoint", trigger=None,
                                 keep_path=f"{run}/shown"))
-    schema = read_table(spark, tables_dir, LINES_TABLE).schema.add("batch_id", "bigint")
+    schema = read_table(spark, tables_dir, LINES_TABLE).schema.add("batch_id", "long")
     return read_batches(spark, f"{run}/shown", schema)
