@@ -79,7 +79,7 @@ def is_click(classified: DataFrame) -> Column:
     return classified["reject_reason"].isNull() & (classified["course_id"] != 0)
 
 
-def keep_distinct(classified: DataFrame, columns: list, keep: Column) -> DataFrame:
+def keep_distinct(classified: DataFrame, columns: list[str], keep: Column) -> DataFrame:
     """Distinct records (by topic, partition and offset) for which ``keep`` holds.
 
     Copies are exact, so grouping on the key and the kept columns drops them in a
@@ -88,9 +88,8 @@ def keep_distinct(classified: DataFrame, columns: list, keep: Column) -> DataFra
     Catalyst would otherwise inline the whole decode-and-split chain once per
     reference.
     """
-    names = [c if isinstance(c, str) else c._jc.toString() for c in columns]
     return (classified.select(*RECORD_KEY, *columns, keep.alias("_keep"))
-            .groupBy(*RECORD_KEY, *names).agg(F.max("_keep").alias("_keep"))
+            .groupBy(*RECORD_KEY, *columns).agg(F.max("_keep").alias("_keep"))
             .where(F.col("_keep")).drop("_keep"))
 
 

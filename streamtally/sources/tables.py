@@ -30,6 +30,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots)
 
 
+def key_table(spark: SparkSession, keys, column: str = "name") -> DataFrame:
+    """A one-column lookup table from a literal list of keys (a blacklist written in code).
+
+    Meant for short lists fixed in configuration; tables that grow with the data
+    are read as tables instead.
+    """
+    return spark.createDataFrame([(k,) for k in keys], f"{column} string")
+
+
 def watchable(path: str) -> str:
     """A path the file stream source accepts whether it names a file or a folder.
 

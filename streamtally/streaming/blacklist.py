@@ -31,7 +31,7 @@ def start_blacklist_filter(lines: DataFrame, blacklist: DataFrame, out_path: str
         if show:
             show_batch(stored_batch(batch.sparkSession, out_path, batch_id), f"batch {batch_id}")
 
-    return runner.start(lines.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return runner.start_per_batch(lines, per_batch, checkpoint, trigger)
 
 
 LINE_SCHEMA = "line_id bigint, value string, batch_id bigint"

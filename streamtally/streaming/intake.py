@@ -103,4 +103,4 @@ def start_preview(stream: DataFrame, checkpoint: str, rows: int = 10, trigger: s
         else:
             show_batch(head, f"batch {batch_id}", rows)
 
-    return runner.start(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return runner.start_per_batch(stream, per_batch, checkpoint, trigger)

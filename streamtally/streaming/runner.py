@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -21,6 +24,17 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None,
     return writer.start()
 
 
+def start_per_batch(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                    interval: str | None = "5 seconds", name: str | None = None) -> StreamingQuery:
+    """Run ``process(batch, batch_id)`` on every micro-batch of ``stream``.
+
+    This is the processing-time batch of the original jobs: each trigger hands
+    over what arrived since the last one. ``process`` should write by batch id
+    (see ``streaming.batches``) so that a replayed batch replaces its own rows.
+    """
+    return start(stream.writeStream.foreachBatch(process), checkpoint, interval, name)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
     """Process everything available now, then stop; raises if the query failed."""
     query = start(writer, checkpoint, None, name)

@@ -26,3 +26,11 @@ def test_filter_flag_rejects_and_hits(spark):
     assert rejected == sorted(["20190608", "20190608,", ""])
     hits = {(r.day, r.name): r.removed for r in bl.blacklist_hits_by_day(keyed, names).collect()}
     assert hits == {("20190608", "zs"): 1, ("20190608", "ls"): 1}
+
+
+def test_literal_key_table_filters_like_a_table(spark):
+    from streamtally.sources.tables import key_table
+    lines, _ = frames(spark)
+    names = key_table(spark, ["zs", "ls"])
+    kept = bl.drop_blacklisted(bl.key_by_field(lines), names).count()
+    assert kept == 6
