@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import counters as ops
+from streamtally.operators.joins import broadcast_if_small
 from streamtally.sinks import files, snapshots
 
 COMPACTED = "_compacted"
@@ -95,7 +96,7 @@ class CounterStore:
                     .agg(F.sum("delta").cast("bigint").alias("click_count")))
         marks = self.spark.read.parquet(f"{version}/marks")
         base = self.spark.read.parquet(f"{version}/totals").select("counter", "row_key", "click_count")
-        later = (deltas.join(F.broadcast(marks), "writer", "left")
+        later = (deltas.join(broadcast_if_small(marks), "writer", "left")
                  .where(F.col("last_batch_id").isNull() | (F.col("batch_id") > F.col("last_batch_id")))
                  .groupBy("counter", "row_key").agg(F.sum("delta").cast("bigint").alias("click_count")))
         return ops.merge_totals(base, later)
@@ -109,7 +110,7 @@ class CounterStore:
         """
         deltas = self.all_deltas()
         if committed is not None:
-            deltas = (deltas.join(F.broadcast(committed.select("writer", "last_batch_id")), "writer")
+            deltas = (deltas.join(broadcast_if_small(committed.select("writer", "last_batch_id")), "writer")
                       .where(F.col("batch_id") <= F.col("last_batch_id")).drop("last_batch_id"))
         table = f"{self.root}/{COMPACTED}"
         version = snapshots.next_version(self.spark, table)

@@ -124,3 +124,25 @@ def test_click_plan_stays_in_the_jvm(spark, sf001):
     from streamtally.sources.tables import read_table
     plan = ck.daily_course_clicks(read_table(spark, sf001, "log_records"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_log_scans_read_only_needed_columns(spark, sf001):
+    from streamtally.sources.tables import read_table
+    plan = _plan(ck.daily_course_clicks(read_table(spark, sf001, "log_records")))
+    schema = plan[plan.index("ReadSchema"):].split("\n")[0]
+    assert "value" in schema and "key:" not in schema and "timestampType" not in schema
+
+
+def test_both_counter_tables_shuffle_twice(spark, sf001):
+    from streamtally.sources.tables import read_table
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(ck.both_counter_tables(read_table(spark, sf001, "log_records")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Union" not in plan and "SortAggregate" not in plan
