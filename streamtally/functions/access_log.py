@@ -39,9 +39,7 @@ def status_code(raw: Column) -> Column:
 
 def valid_log_time(raw: Column) -> Column:
     """True when raw is a real calendar date-time written exactly yyyy-MM-dd HH:mm:ss."""
-    return raw.rlike(TIME_PATTERN) & F.try_to_timestamp(
-        F.substring(raw, 1, 10), F.lit("yyyy-MM-dd")
-    ).isNotNull()
+    return raw.rlike(TIME_PATTERN) & F.try_to_date(F.substring(raw, 1, 10), "yyyy-MM-dd").isNotNull()
 
 
 def compact_time(raw: Column) -> Column:

@@ -5,7 +5,7 @@ Each micro-batch (every 30 seconds by default):
 1. Redelivered copies are dropped by (topic, partition, offset). The state for
    this is kept only while the broker timestamp is within the watermark delay,
    so it stays bounded; a copy arriving later is behind the watermark and is
-   dropped as late.
+   dropped as late. A broker subscription repeats no offset and can skip this.
 2. Lines are parsed once and the parsed batch is persisted for the writes below.
 3. Rejects are written with their reason (or, in strict mode, fail the batch).
 4. Course clicks are counted per arrival interval, log day and course, and
@@ -44,8 +44,15 @@ REFERRAL_DELTA_SCHEMA = ("batch_start timestamp, day string, host string, course
 REJECT_SCHEMA = "topic string, partition int, offset bigint, line string, reason string"
 
 
-def drop_redeliveries(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Stream of records with redelivered copies removed, using bounded state."""
+def drop_redeliveries(records: DataFrame, delay: str | None = DEDUPE_DELAY) -> DataFrame:
+    """Stream of records with redelivered copies removed, using bounded state.
+
+    ``delay=None`` skips the step: a broker subscription tracked by the query's
+    checkpoint delivers each offset once, so only archives and relays that can
+    repeat records need it.
+    """
+    if delay is None:
+        return records
     return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
@@ -84,8 +91,12 @@ class ClickStats:
             classified.unpersist()
 
     def start(self, records: DataFrame, checkpoint: str, interval: str | None = ck.CLICK_BATCH_INTERVAL,
-              strict: bool = False, dedupe_delay: str = DEDUPE_DELAY) -> StreamingQuery:
-        """Start the stream over ``records`` (broker or archived topic records)."""
+              strict: bool = False, dedupe_delay: str | None = DEDUPE_DELAY) -> StreamingQuery:
+        """Start the stream over ``records`` (broker or archived topic records).
+
+        Pass ``dedupe_delay=None`` for a broker subscription, which repeats no
+        offset, to keep no de-duplication state.
+        """
         deduped = drop_redeliveries(records, dedupe_delay)
         writer = deduped.writeStream.foreachBatch(
             lambda batch, batch_id: self.process_batch(batch, batch_id, strict))
