@@ -54,6 +54,11 @@ def click_stats_referral_counters(spark: SparkSession, tables_dir: str) -> DataF
     return run_click_stats(spark, tables_dir).referral_counters()
 
 
+def click_stats_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the click statistics stream quarantined, with the reason, instead of failing."""
+    return run_click_stats(spark, tables_dir).rejects()
+
+
 def click_deltas_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Course counter increments the stream applied per 30-second arrival interval."""
     return run_click_stats(spark, tables_dir).course_increments()
