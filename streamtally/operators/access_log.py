@@ -85,8 +85,8 @@ def keep_distinct(classified: DataFrame, columns: list[str], keep: Column) -> Da
     Copies are exact, so grouping on the key and the kept columns drops them in a
     hash aggregate. ``keep`` is aggregated too and tested only after the
     aggregate: a filter there cannot be pushed below it into the parse, where
-    Catalyst would otherwise inline the whole decode-and-split chain once per
-    reference.
+    Catalyst would otherwise inline the whole decode-and-split chain once for
+    every column the filter uses.
     """
     return (classified.select(*RECORD_KEY, *columns, keep.alias("_keep"))
             .groupBy(*RECORD_KEY, *columns).agg(F.max("_keep").alias("_keep"))

@@ -58,13 +58,13 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[Health
 
 @SETTINGS
 @given(st.lists(TEXT, min_size=1, max_size=40))
-def test_tokens_match_reference(spark, lines):
+def test_tokens_match_plain_python(spark, lines):
     assert spark_values(spark, lines, word_tokens) == [tokens(x) for x in lines]
 
 
 @SETTINGS
 @given(st.lists(TEXT, min_size=1, max_size=40))
-def test_fields_match_reference(spark, lines):
+def test_fields_match_plain_python(spark, lines):
     got = spark_values(spark, lines, lambda c: split_fields(c, ","))
     # Spark keeps one empty field where String.split gives none (a line of only
     # separators); both are rejected by every "at least N fields" check.
