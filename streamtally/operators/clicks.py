@@ -57,7 +57,7 @@ def daily_referral_clicks(records: DataFrame) -> DataFrame:
 
 
 def total_referral_clicks(records: DataFrame) -> DataFrame:
-    """Referral counts under the key the original job actually wrote.
+    """Referral counts under the host-prefixed key that existing counter readers use.
 
     That key starts with the first eight characters of the host instead of the
     day, so all days of a host and course merge into one counter. Hosts shorter

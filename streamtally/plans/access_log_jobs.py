@@ -81,7 +81,7 @@ def daily_referral_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def total_referral_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Referral counts under the original job's as-written key (all days merged)."""
+    """Referral counts under the host-prefixed key that existing readers use (all days merged)."""
     return ck.total_referral_clicks(_records(spark, tables_dir))
 
 

@@ -28,7 +28,7 @@ def start_per_batch(stream: DataFrame, process: Callable[[DataFrame, int], None]
                     interval: str | None = "5 seconds", name: str | None = None) -> StreamingQuery:
     """Run ``process(batch, batch_id)`` on every micro-batch of ``stream``.
 
-    This is the processing-time batch of the original jobs: each trigger hands
+    This is a processing-time batch: each trigger hands
     over what arrived since the last one. ``process`` should write by batch id
     (see ``streaming.batches``) so that a replayed batch replaces its own rows.
     """
