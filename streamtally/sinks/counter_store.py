@@ -88,16 +88,23 @@ class CounterStore:
         return versions[-1]
 
     def totals(self) -> DataFrame:
-        """Current total of every (counter, row_key): compacted snapshot plus later deltas."""
+        """Current total of every (counter, row_key): compacted snapshot plus later deltas.
+
+        The snapshot's marks (one row per writer) become a literal predicate on
+        the partition columns, so only batch folders newer than the snapshot are
+        read; older ones are pruned before any file is opened.
+        """
         deltas = self.all_deltas()
         version = self._marks()
         if version is None:
             return (deltas.groupBy("counter", "row_key")
                     .agg(F.sum("delta").cast("bigint").alias("click_count")))
-        marks = self.spark.read.parquet(f"{version}/marks")
+        marks = {r["writer"]: r["last_batch_id"] for r in self.spark.read.parquet(f"{version}/marks").collect()}
+        newer = ~F.col("writer").isin(list(marks)) if marks else F.lit(True)
+        for writer, last in marks.items():
+            newer = newer | ((F.col("writer") == writer) & (F.col("batch_id") > last))
         base = self.spark.read.parquet(f"{version}/totals").select("counter", "row_key", "click_count")
-        later = (deltas.join(broadcast_if_small(marks), "writer", "left")
-                 .where(F.col("last_batch_id").isNull() | (F.col("batch_id") > F.col("last_batch_id")))
+        later = (deltas.where(newer)
                  .groupBy("counter", "row_key").agg(F.sum("delta").cast("bigint").alias("click_count")))
         return ops.merge_totals(base, later)
 
@@ -122,6 +129,16 @@ class CounterStore:
          .write.mode("errorifexists").parquet(f"{version}/marks"))
         return version
 
+    def committed_marks(self, checkpoint: str, writer: str) -> DataFrame:
+        """(writer, last_batch_id) of the last batch a stream's checkpoint has committed.
+
+        Pass it to ``compact`` so that a batch still being written (and possibly
+        replayed after a failure) is never rolled up.
+        """
+        done = [int(n) for n in files.child_names(self.spark, f"{checkpoint.rstrip('/')}/commits") if n.isdigit()]
+        rows = [(writer, max(done))] if done else []
+        return self.spark.createDataFrame(rows, "writer string, last_batch_id bigint")
+
     def compacted(self) -> DataFrame:
         """The newest compacted snapshot: (counter, row_key, click_count, batches)."""
         version = self._marks()

@@ -107,20 +107,38 @@ class ClickStats:
             return self.spark.createDataFrame([], schema)
         return self.store.deltas(counter)
 
+    def _totals(self, counter: str) -> DataFrame:
+        """Totals of one counter table: compacted snapshot plus newer batches."""
+        if not files.exists(self.spark, self.store.table(counter)):
+            return self.spark.createDataFrame([], "row_key string, click_count bigint")
+        return self.store.totals().where(F.col("counter") == counter).select("row_key", "click_count")
+
     def course_counters(self) -> DataFrame:
-        """Course counter table: (row_key, day, course_id, click_count)."""
-        return (self._deltas(ck.COURSE_COUNTER, COURSE_DELTA_SCHEMA)
-                .groupBy("day", "course_id").agg(F.sum("delta").cast("bigint").alias("click_count"))
-                .select(ck.course_row_key(F.col("day"), F.col("course_id")).alias("row_key"),
-                        "day", "course_id", "click_count"))
+        """Course counter table: (row_key, day, course_id, click_count).
+
+        Keys are day (8 characters), '_' and the course number, so the typed
+        columns are read back from the key.
+        """
+        totals = self._totals(ck.COURSE_COUNTER)
+        return totals.select(
+            "row_key", F.substring("row_key", 1, 8).alias("day"),
+            F.substring_index("row_key", "_", -1).cast("int").alias("course_id"), "click_count")
 
     def referral_counters(self) -> DataFrame:
-        """Referral counter table: (row_key, day, host, course_id, click_count)."""
-        return (self._deltas(ck.REFERRAL_COUNTER, REFERRAL_DELTA_SCHEMA)
-                .groupBy("day", "host", "course_id")
-                .agg(F.sum("delta").cast("bigint").alias("click_count"))
-                .select(ck.referral_row_key(F.col("day"), F.col("host"), F.col("course_id")).alias("row_key"),
-                        "day", "host", "course_id", "click_count"))
+        """Referral counter table: (row_key, day, host, course_id, click_count).
+
+        Keys are day (8 characters), '_', host, '_' and the course number; the host
+        is what lies between, and may itself hold '_'.
+        """
+        totals = self._totals(ck.REFERRAL_COUNTER)
+        return totals.select(
+            "row_key", F.substring("row_key", 1, 8).alias("day"),
+            F.regexp_extract("row_key", r"(?s)^.{8}_(.*)_[^_]*\z", 1).alias("host"),
+            F.substring_index("row_key", "_", -1).cast("int").alias("course_id"), "click_count")
+
+    def compact(self, checkpoint: str) -> str:
+        """Roll the batches the stream's checkpoint has committed into a snapshot."""
+        return self.store.compact(self.store.committed_marks(checkpoint, self.writer))
 
     def course_increments(self) -> DataFrame:
         """Course increments per arrival interval: (batch_start, day, course_id, delta)."""

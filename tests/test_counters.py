@@ -120,3 +120,25 @@ def test_cell_store_appends_and_reads_latest(spark, scratch):
     store.put(puts.where("seq = 1"))
     assert [(r.row_key, r.value) for r in store.cells().collect()] == [("r", "2")]
     assert [(r.raw, r.click_count) for r in store.click_counts().collect()] == [("2", 2)]
+
+
+def test_totals_after_compaction_read_only_newer_batches(spark, scratch):
+    store = CounterStore(spark, f"{scratch}/counters")
+    store.write_history(increments(spark, [("w", b, "a", "k", 1) for b in range(5)] + [("v", 0, "a", "k", 10)]))
+    store.compact()
+    store.write_batch(spark.createDataFrame([("k", 100)], "row_key string, delta long"), "a", "w", 5)
+    store.write_batch(spark.createDataFrame([("k", 1000)], "row_key string, delta long"), "a", "u", 0)
+    totals = store.totals()
+    assert totals_of(totals) == {("a", "k"): 5 + 10 + 100 + 1000}
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "batch_id" in plan
+
+
+def test_committed_marks_from_checkpoint(spark, scratch):
+    import os
+    store = CounterStore(spark, f"{scratch}/counters")
+    os.makedirs(f"{scratch}/ck/commits")
+    for n in (0, 1, 2):
+        open(f"{scratch}/ck/commits/{n}", "w").close()
+    marks = store.committed_marks(f"{scratch}/ck", "click_stats").collect()
+    assert [(r.writer, r.last_batch_id) for r in marks] == [("click_stats", 2)]

@@ -149,3 +149,20 @@ def test_readers_of_unwritten_outputs_are_empty(spark, scratch):
     assert stats.rejects().count() == 0
     assert ws.read_interval_counts(spark, f"{scratch}/none").count() == 0
     assert bls.read_kept(spark, f"{scratch}/none").count() == 0
+
+
+def test_click_counters_read_the_same_after_compaction(spark, sf0001, scratch):
+    log = read_table(spark, sf0001, "log_records")
+    stats = ClickStats(spark, f"{scratch}/out")
+    query = stats.start(archived_records(spark, table_path_of(sf0001)), f"{scratch}/checkpoint", interval=None)
+    query.awaitTermination()
+    before = rows(stats.referral_counters(), "row_key", "day", "host", "course_id", "click_count")
+    stats.compact(f"{scratch}/checkpoint")
+    assert rows(stats.referral_counters(), "row_key", "day", "host", "course_id", "click_count") == before
+    assert rows(stats.course_counters(), "row_key", "day", "course_id", "click_count") == \
+        rows(ck.daily_course_clicks(log), "row_key", "day", "course_id", "click_count")
+
+
+def table_path_of(tables_dir):
+    from streamtally.sources.tables import table_path
+    return table_path(tables_dir, "log_records")
