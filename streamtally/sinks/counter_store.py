@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from streamtally.operators import counters as ops
 from streamtally.operators.joins import broadcast_if_small
@@ -66,8 +67,18 @@ class CounterStore:
         self._write(ops.distinct_deltas(increments), self.root)
 
     def deltas(self, counter: str) -> DataFrame:
-        """All stored deltas of one counter, with their writer and batch id."""
-        return self.spark.read.option("basePath", self.table(counter)).parquet(self.table(counter))
+        """All stored deltas of one counter, with their writer and batch id.
+
+        The partition columns are read with declared types, so a writer named
+        like a number ('007') keeps its exact name.
+        """
+        table = self.table(counter)
+        inferred = self.spark.read.option("basePath", table).parquet(table).schema
+        declared = StructType([
+            StructField("writer", StringType()) if f.name == "writer"
+            else StructField("batch_id", LongType()) if f.name == "batch_id" else f
+            for f in inferred.fields])
+        return self.spark.read.schema(declared).option("basePath", table).parquet(table)
 
     def all_deltas(self) -> DataFrame:
         """Stored deltas of every counter as (counter, writer, batch_id, row_key, delta)."""

@@ -142,3 +142,13 @@ def test_committed_marks_from_checkpoint(spark, scratch):
         open(f"{scratch}/ck/commits/{n}", "w").close()
     marks = store.committed_marks(f"{scratch}/ck", "click_stats").collect()
     assert [(r.writer, r.last_batch_id) for r in marks] == [("click_stats", 2)]
+
+
+def test_numeric_looking_writer_names_stay_exact(spark, scratch):
+    store = CounterStore(spark, f"{scratch}/counters")
+    store.write_history(increments(spark, [("007", 0, "a", "k", 1), ("7", 0, "a", "k", 2), ("007", 0, "a", "k", 1)]))
+    writers = sorted(r.writer for r in store.all_deltas().select("writer").distinct().collect())
+    assert writers == ["007", "7"]
+    assert totals_of(store.totals()) == {("a", "k"): 3}
+    store.compact()
+    assert totals_of(store.totals()) == {("a", "k"): 3}
