@@ -22,6 +22,10 @@ from streamtally.streaming import words as ws
 from streamtally.streaming.batches import read_batches
 from streamtally.streaming.click_stats import ClickStats
 
+# Files taken into one micro-batch when a job drains an archive: a large archive
+# is consumed as a sequence of bounded batches, never as one giant batch.
+FILES_PER_BATCH = 256
+
 LOG_TABLE = "log_records"
 LINES_TABLE = "text_lines"
 EVENTS_TABLE = "agent_events"
@@ -39,7 +43,8 @@ def run_click_stats(spark: SparkSession, tables_dir: str, topics: str = ACCESS_L
     """Run the click statistics stream over the archived topic records."""
     run = new_run_dir(spark, "click_stats")
     stats = ClickStats(spark, f"{run}/out")
-    records = archived_records(spark, table_path(tables_dir, LOG_TABLE), topics)
+    records = archived_records(spark, table_path(tables_dir, LOG_TABLE), topics,
+                               max_files_per_trigger=FILES_PER_BATCH)
     _await(stats.start(records, f"{run}/checkpoint", interval=None))
     return stats
 
@@ -71,7 +76,7 @@ def referral_deltas_by_interval(spark: SparkSession, tables_dir: str) -> DataFra
 
 def _lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = read_table(spark, tables_dir, LINES_TABLE).schema
-    return stream_table(spark, tables_dir, LINES_TABLE, schema)
+    return stream_table(spark, tables_dir, LINES_TABLE, schema, FILES_PER_BATCH)
 
 
 def _interval_counts(spark: SparkSession, lines: DataFrame, time_col: str, name: str,
@@ -94,7 +99,8 @@ def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 5-second batch of topic record values."""
-    records = archived_records(spark, table_path(tables_dir, LOG_TABLE), ACCESS_LOG_TOPICS)
+    records = archived_records(spark, table_path(tables_dir, LOG_TABLE), ACCESS_LOG_TOPICS,
+                               max_files_per_trigger=FILES_PER_BATCH)
     lines = intake.topic_intake(records).select(
         "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("line"))
     return _interval_counts(spark, lines, "timestamp", "topic_word_count", text_col="line")
@@ -102,7 +108,7 @@ def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def agent_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 5-second batch of agent event bodies."""
-    events = stream_table(spark, tables_dir, EVENTS_TABLE, AGENT_EVENT_SCHEMA)
+    events = stream_table(spark, tables_dir, EVENTS_TABLE, AGENT_EVENT_SCHEMA, FILES_PER_BATCH)
     return _interval_counts(spark, intake.event_bodies(events), "landed", "agent_word_count", text_col="text")
 
 
@@ -149,7 +155,7 @@ def blacklist_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed visitor lines whose name is not blocked."""
     run = new_run_dir(spark, "blacklist_filter_job")
     schema = read_table(spark, tables_dir, VISITORS_TABLE).schema
-    lines = stream_table(spark, tables_dir, VISITORS_TABLE, schema)
+    lines = stream_table(spark, tables_dir, VISITORS_TABLE, schema, FILES_PER_BATCH)
     _await(bls.start_blacklist_filter(lines, read_table(spark, tables_dir, BLACKLIST_TABLE),
                                       f"{run}/kept", f"{run}/rejects", f"{run}/checkpoint", trigger=None,
                                       show=True))
@@ -159,7 +165,8 @@ def blacklist_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_intake(spark: SparkSession, tables_dir: str, topics: str = ACCESS_LOG_TOPICS) -> DataFrame:
     """Each record of the subscribed topics once, with the broker's schema."""
     run = new_run_dir(spark, "topic_intake")
-    records = archived_records(spark, table_path(tables_dir, LOG_TABLE), topics)
+    records = archived_records(spark, table_path(tables_dir, LOG_TABLE), topics,
+                               max_files_per_trigger=FILES_PER_BATCH)
     _await(intake.start_file_sink(intake.topic_intake(records), f"{run}/out", f"{run}/checkpoint"))
     return read_batches(spark, f"{run}/out", RECORD_SCHEMA).select(
         "topic", "partition", "offset", "key", "value", "timestamp")
@@ -168,7 +175,7 @@ def topic_intake(spark: SparkSession, tables_dir: str, topics: str = ACCESS_LOG_
 def agent_event_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed agent event with the declared envelope schema."""
     run = new_run_dir(spark, "agent_event_intake")
-    events = stream_table(spark, tables_dir, EVENTS_TABLE, AGENT_EVENT_SCHEMA)
+    events = stream_table(spark, tables_dir, EVENTS_TABLE, AGENT_EVENT_SCHEMA, FILES_PER_BATCH)
     _await(intake.start_file_sink(events, f"{run}/out", f"{run}/checkpoint"))
     return read_batches(spark, f"{run}/out", AGENT_EVENT_SCHEMA).select("headers", "body", "landed")
 
@@ -180,7 +187,7 @@ def publish_clean_clicks(spark: SparkSession, tables_dir: str, brokers: str | No
     With ``brokers`` the messages go to ``topic``; without, to a Parquet outbox.
     """
     run = new_run_dir(spark, "publish_clean_clicks")
-    records = archived_records(spark, table_path(tables_dir, LOG_TABLE))
+    records = archived_records(spark, table_path(tables_dir, LOG_TABLE), max_files_per_trigger=FILES_PER_BATCH)
     _await(intake.start_publish_clicks(records, f"{run}/checkpoint", brokers=brokers, topic=topic,
                                        outbox=f"{run}/outbox", trigger=None))
     if brokers:
