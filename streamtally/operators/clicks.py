@@ -88,6 +88,24 @@ def referral_deltas(keys: DataFrame) -> DataFrame:
             .withColumn("row_key", referral_row_key(F.col("day"), F.col("host"), F.col("course_id"))))
 
 
+def batch_counter_deltas(keys: DataFrame) -> DataFrame:
+    """Increments of both counter tables from one batch of click keys, in one aggregate.
+
+    Rows: counter, row_key, batch_start, day, host (null for the course table),
+    course_id and delta. One grouping-sets aggregate counts both tables.
+    """
+    agg = keys.groupingSets(
+        [["batch_start", "day", "course_id"], ["batch_start", "day", "host", "course_id"]],
+        "batch_start", "day", "host", "course_id",
+    ).agg(F.count(F.lit(1)).alias("delta"), F.grouping("host").alias("_course_row"))
+    course_row = F.col("_course_row") == 1
+    return agg.where(course_row | (F.col("host") != "")).select(
+        F.when(course_row, F.lit(COURSE_COUNTER)).otherwise(F.lit(REFERRAL_COUNTER)).alias("counter"),
+        F.when(course_row, course_row_key(F.col("day"), F.col("course_id")))
+        .otherwise(referral_row_key(F.col("day"), F.col("host"), F.col("course_id"))).alias("row_key"),
+        "batch_start", "day", F.when(~course_row, F.col("host")).alias("host"), "course_id", "delta")
+
+
 def click_deltas_by_interval(records: DataFrame) -> DataFrame:
     """Course clicks per 30-second arrival interval, log day and course."""
     return (course_deltas(with_batch_start(al.click_keys(records)))

@@ -59,6 +59,15 @@ class CounterStore:
               .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         self._write(df, self.root)
 
+    def write_counters(self, deltas: DataFrame, writer: str, batch_id: int) -> None:
+        """Store one batch's deltas of several counters at once (a ``counter`` column).
+
+        One job replaces this batch's partition in every counter table named in
+        the rows, so the tables are written together.
+        """
+        df = deltas.withColumn("writer", F.lit(writer)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._write(df, self.root)
+
     def write_history(self, increments: DataFrame) -> None:
         """Store many batches at once from rows of (writer, batch_id, counter, row_key, delta).
 

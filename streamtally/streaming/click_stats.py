@@ -9,12 +9,12 @@ Each micro-batch (every 30 seconds by default):
 2. Lines are parsed once and the parsed batch is persisted for the writes below.
 3. Rejects are written with their reason (or, in strict mode, fail the batch).
 4. Course clicks are counted per arrival interval, log day and course, and
-   referred clicks per arrival interval, day, host and course; each count is
-   written into the counter table's partition of this batch.
+   referred clicks per arrival interval, day, host and course, in one
+   grouping-sets aggregate; one write job puts both into their counter tables'
+   partitions of this batch.
 
 Because every write replaces the partition of its batch id, re-running a batch
-after a failure, even one between the two counter writes, leaves both tables
-exact. Offsets live in the checkpoint. Late clicks (old log days) simply add to
+after a failure, wherever it stopped, leaves both tables exact. Offsets live in the checkpoint. Late clicks (old log days) simply add to
 old days' counters; no watermark ever drops a click by its log time.
 """
 
@@ -37,10 +37,9 @@ DEFAULT_WRITER = "click_stats"
 DEDUPE_DELAY = "1 hour"
 
 # Schemas of the stored tables, for reading a table no batch has written yet.
-COURSE_DELTA_SCHEMA = ("batch_start timestamp, day string, course_id int, row_key string, delta bigint, "
-                       "writer string, batch_id bigint")
-REFERRAL_DELTA_SCHEMA = ("batch_start timestamp, day string, host string, course_id int, row_key string, "
-                         "delta bigint, writer string, batch_id bigint")
+COURSE_DELTA_SCHEMA = ("row_key string, batch_start timestamp, day string, host string, course_id int, "
+                       "delta bigint, writer string, batch_id bigint")
+REFERRAL_DELTA_SCHEMA = COURSE_DELTA_SCHEMA
 REJECT_SCHEMA = "topic string, partition int, offset bigint, line string, reason string"
 
 
@@ -81,12 +80,7 @@ class ClickStats:
             overwrite_batch(rejects, self.rejects_path, batch_id, self.writer)
             keys = ck.with_batch_start(
                 classified.where(F.col("reject_reason").isNull() & (F.col("course_id") != 0)))
-            self.store.write_batch(
-                ck.course_deltas(keys).select("batch_start", "day", "course_id", "row_key", "delta"),
-                ck.COURSE_COUNTER, self.writer, batch_id)
-            self.store.write_batch(
-                ck.referral_deltas(keys).select("batch_start", "day", "host", "course_id", "row_key", "delta"),
-                ck.REFERRAL_COUNTER, self.writer, batch_id)
+            self.store.write_counters(ck.batch_counter_deltas(keys), self.writer, batch_id)
         finally:
             classified.unpersist()
 

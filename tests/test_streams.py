@@ -50,19 +50,19 @@ def test_click_stream_equals_batch_across_batches_and_restart(spark, sf0001, scr
     assert stats.rejects().count() > 0
 
 
-def test_replayed_batch_and_failure_between_writes(spark, sf0001, scratch, monkeypatch):
+def test_replayed_batch_and_failure_during_the_write(spark, sf0001, scratch, monkeypatch):
     log = read_table(spark, sf0001, "log_records").dropDuplicates(["topic", "partition", "offset"])
     stats = ClickStats(spark, f"{scratch}/out")
-    original = stats.store.write_batch
+    original = stats.store.write_counters
     calls = {"n": 0}
 
-    def failing(deltas, counter, writer, batch_id):
+    def failing(deltas, writer, batch_id):
         calls["n"] += 1
-        if counter == ck.REFERRAL_COUNTER and calls["n"] == 2:
-            raise RuntimeError("made-up failure between the two counter writes")
-        return original(deltas, counter, writer, batch_id)
+        if calls["n"] == 1:
+            raise RuntimeError("made-up failure after the rejects were written")
+        return original(deltas, writer, batch_id)
 
-    monkeypatch.setattr(stats.store, "write_batch", failing)
+    monkeypatch.setattr(stats.store, "write_counters", failing)
     with pytest.raises(RuntimeError):
         stats.process_batch(log, 0)
     stats.process_batch(log, 0)
