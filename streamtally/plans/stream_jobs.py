@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.functions.text import decode_utf8
 from streamtally.session import new_run_dir
 from streamtally.sources.files import AGENT_EVENT_SCHEMA
 from streamtally.sources.tables import read_table, stream_table, table_path
@@ -102,7 +103,7 @@ def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = archived_records(spark, table_path(tables_dir, LOG_TABLE), ACCESS_LOG_TOPICS,
                                max_files_per_trigger=FILES_PER_BATCH)
     lines = intake.topic_intake(records).select(
-        "timestamp", F.make_valid_utf8(F.col("value").cast("string")).alias("line"))
+        "timestamp", decode_utf8(F.col("value")).alias("line"))
     return _interval_counts(spark, lines, "timestamp", "topic_word_count", text_col="line")
 
 
