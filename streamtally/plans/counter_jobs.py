@@ -69,10 +69,8 @@ def counter_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Existing counter totals plus the access log's click counts."""
     store = _loaded_store(spark, tables_dir, "counter_merge")
     new_counts = ck.both_counter_tables(spread(read_table(spark, tables_dir, LOG_TABLE)))
-    for counter in (ck.COURSE_COUNTER, ck.REFERRAL_COUNTER):
-        store.write_batch(new_counts.where(F.col("counter") == counter)
-                          .select("row_key", F.col("click_count").alias("delta")),
-                          counter, MERGE_WRITER, 0)
+    store.write_counters(new_counts.select("counter", "row_key", F.col("click_count").alias("delta")),
+                         MERGE_WRITER, 0)
     return store.totals()
 
 
