@@ -52,6 +52,8 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--interval", default="30 seconds")
     stream.add_argument("--strict", action="store_true", help="fail a batch that holds a malformed line")
+    stream.add_argument("--files-per-batch", type=int, default=256,
+                        help="most archive files taken into one micro-batch")
     args = parser.parse_args(argv)
 
     if args.command == "jobs":
@@ -70,7 +72,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.brokers:
         records, delay = subscribe(spark, args.brokers, args.topics), None
     else:
-        records, delay = archived_records(spark, args.archive, args.topics), DEDUPE_DELAY
+        records = archived_records(spark, args.archive, args.topics, max_files_per_trigger=args.files_per_batch)
+        delay = DEDUPE_DELAY
     query = ClickStats(spark, args.out).start(records, args.checkpoint, interval=args.interval,
                                               strict=args.strict, dedupe_delay=delay)
     query.awaitTermination()
