@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.session import new_run_dir
-from streamtally.sources.files import AGENT_EVENT_SCHEMA
+from streamtally.sources.files import AGENT_EVENT_SCHEMA, landed_text_lines
 from streamtally.sources.tables import read_table, stream_table, table_path
 from streamtally.sources.topics import ACCESS_LOG_TOPICS, RECORD_SCHEMA, archived_records
 from streamtally.streaming import blacklist as bls
@@ -94,10 +94,23 @@ def network_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts per 5-second batch of lines of landed files."""
+    """Word counts per 5-second batch of landed-file lines kept as table rows.
+
+    For a folder of real text files use ``folder_word_count``, which batches each
+    file by its landing (modification) time.
+    """
     return _interval_counts(spark, _lines_stream(spark, tables_dir), "arrived", "file_word_count")
 
 
+def folder_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per 5-second batch of the lines of text files landing in ``folder``.
+
+    A file's batch is the interval holding its landing (modification) time.
+    """
+    lines = landed_text_lines(spark, folder, max_files_per_trigger=FILES_PER_BATCH)
+    return _interval_counts(spark, lines, "landed", "folder_word_count")
+
+
 def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 5-second batch of topic record values."""
     records = archived_records(spark, table_path(tables_dir, LOG_TABLE), ACCESS_LOG_TOPICS,

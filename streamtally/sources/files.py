@@ -34,6 +34,23 @@ def text_file_lines(spark: SparkSession, folder: str, max_files_per_trigger: int
     return df.withColumn("file_name", F.input_file_name())
 
 
+def landed_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of text files landing anywhere under ``folder``.
+
+    Lines end at line feeds only, so a carriage return stays part of its line;
+    empty lines are kept. ``landed`` is the file's modification time, the moment
+    it landed in the folder; ``file_path`` names the file. Each file is read
+    once and files present at the start are read too.
+    """
+    reader = (spark.readStream.format("text").option("lineSep", "\n")
+              .option("recursiveFileLookup", True))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(
+        "value", F.col("_metadata.file_modification_time").alias("landed"),
+        F.col("_metadata.file_path").alias("file_path"))
+
+
 def agent_events(spark: SparkSession, folder: str, file_format: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream events landed by a log agent, with the declared envelope schema."""
