@@ -4,20 +4,20 @@ restarts from the checkpoint, or on replayed batches."""
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamtally.operators import clicks as ck
 from streamtally.operators import words as wops
 from streamtally.sources.tables import read_table, stream_files
-from streamtally.sources.topics import RECORD_SCHEMA, archived_records
+from streamtally.sources.topics import archived_records
 from streamtally.streaming import words as ws
 from streamtally.streaming.click_stats import ClickStats
 
 
 def land(df, folder, pieces, order_col):
     """Write ``df`` as ``pieces`` files ordered by ``order_col``, one sub-folder per piece."""
-    ranked = df.withColumn("_piece", F.ntile(pieces).over(
-        __import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy(order_col)))
     for piece in range(1, pieces + 1):
         ranked.where(F.col("_piece") == piece).drop("_piece").coalesce(1).write.parquet(
             os.path.join(folder, f"part-{piece:03d}"))
