@@ -30,6 +30,21 @@ BAD_COURSE_ID = "bad_course_id"
 PARSED_COLUMNS = ["ip", "time", "path", "status_code", "referer"]
 
 
+def with_course_id(df: DataFrame, path_col: str = "path") -> DataFrame:
+    """Add ``course_id``: the number of a '/class...' page, 0 for other pages, null if malformed."""
+    return df.withColumn("course_id", alf.course_id(F.col(path_col)))
+
+
+def with_referer_host(df: DataFrame, referer_col: str = "referer") -> DataFrame:
+    """Add ``host``: the referring host, '' when there is none."""
+    return df.withColumn("host", alf.referer_host(F.col(referer_col)))
+
+
+def with_row_key(df: DataFrame, *parts: str, name: str = "row_key") -> DataFrame:
+    """Add a counter key joining the given columns with '_' (numbers in decimal)."""
+    return df.withColumn(name, F.concat_ws("_", *[F.col(p).cast("string") for p in parts]))
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset), redelivered copies dropped."""
     return records.dropDuplicates(RECORD_KEY)
@@ -53,8 +68,8 @@ def classify(records: DataFrame) -> DataFrame:
           .withColumn("_fields", alf.log_fields(F.col("line")))
           .withColumn("path", alf.request_path(F.get(fields, 2)))
           .withColumn("status_code", alf.status_code(status_raw))
-          .withColumn("_time_ok", alf.valid_log_time(raw_time))
-          .withColumn("course_id", alf.course_id(F.col("path"))))
+          .withColumn("_time_ok", alf.valid_log_time(raw_time)))
+    df = with_course_id(df)
     reason = (F.when(F.col("line").isNull(), F.lit(NULL_VALUE))
               .when(F.size(fields) < 5, F.lit(TOO_FEW_FIELDS))
               .when(F.col("path").isNull(), F.lit(NO_PATH))
@@ -129,8 +144,7 @@ def course_ids(records: DataFrame) -> DataFrame:
 
 def with_click_keys(classified: DataFrame) -> DataFrame:
     """Add ``day`` (log day yyyyMMdd) and ``host`` (referring host, '' if none)."""
-    return (classified.withColumn("day", F.substring("time", 1, 8))
-            .withColumn("host", alf.referer_host(F.col("referer"))))
+    return with_referer_host(classified.withColumn("day", F.substring("time", 1, 8)))
 
 
 def course_clicks(records: DataFrame) -> DataFrame:

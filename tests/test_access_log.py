@@ -146,3 +146,9 @@ def test_both_counter_tables_shuffle_twice(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Union" not in plan and "SortAggregate" not in plan
+
+
+def test_row_key_wrapper(spark):
+    df = spark.createDataFrame([("20190610", "www.a.example", 112)], "day string, host string, course_id int")
+    assert al.with_row_key(df, "day", "host", "course_id").first().row_key == "20190610_www.a.example_112"
+    assert al.with_row_key(df, "day", "course_id").first().row_key == "20190610_112"
