@@ -31,7 +31,7 @@ from streamtally.sinks import files
 from streamtally.sinks.counter_store import CounterStore
 from streamtally.sources.topics import RECORD_KEY
 from streamtally.streaming import runner
-from streamtally.streaming.batches import overwrite_batch
+from streamtally.streaming.batches import bounded, overwrite_batch
 
 DEFAULT_WRITER = "click_stats"
 DEDUPE_DELAY = "1 hour"
@@ -67,10 +67,12 @@ class ClickStats:
 
     def process_batch(self, batch: DataFrame, batch_id: int, strict: bool = False) -> None:
         """Clean one micro-batch and write its rejects and counter increments."""
-        classified = al.with_click_keys(al.classify(batch)).select(
+        classified = al.with_click_keys(al.classify(bounded(batch))).select(
             *RECORD_KEY, "timestamp", "line", "reject_reason", "course_id", "day", "host")
         classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if classified.isEmpty():
+                return
             rejects = (classified.where(F.col("reject_reason").isNotNull())
                        .select(*RECORD_KEY, "line", F.col("reject_reason").alias("reason")))
             if strict:

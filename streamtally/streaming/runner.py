@@ -31,8 +31,14 @@ def start_per_batch(stream: DataFrame, process: Callable[[DataFrame, int], None]
     This is a processing-time batch: each trigger hands
     over what arrived since the last one. ``process`` should write by batch id
     (see ``streaming.batches``) so that a replayed batch replaces its own rows.
+    Each batch is first merged down to at most one partition per task slot.
     """
-    return start(stream.writeStream.foreachBatch(process), checkpoint, interval, name)
+    from streamtally.streaming.batches import bounded
+
+    def bounded_process(batch: DataFrame, batch_id: int) -> None:
+        process(bounded(batch), batch_id)
+
+    return start(stream.writeStream.foreachBatch(bounded_process), checkpoint, interval, name)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
