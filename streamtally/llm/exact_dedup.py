@@ -15,8 +15,11 @@ SALTS = 16
 
 
 def one_spaced(text: Column) -> Column:
-    """The text with each run of ASCII white space as one space; a null is empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    """The text with each run of ASCII white space as one space; a null is empty.
+
+    The pattern passes over single spaces, which are most of the runs.
+    """
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
 def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", salts: int = SALTS) -> DataFrame:

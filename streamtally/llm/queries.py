@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import byte_bpe, exact_dedup, packing, quality, simhash
+from streamtally.llm import byte_bpe, exact_dedup, language_id, packing, quality, simhash, toxicity
 from streamtally.sources.tables import read_table
 
 
@@ -48,3 +48,18 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the rest tells how well."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, with its source as the host."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return language_id.identify_language(documents, declared="lang", host="source").drop("text")
