@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import byte_bpe, exact_dedup, language_id, packing, quality, simhash, toxicity
+from streamtally.llm import byte_bpe, exact_dedup, language_id, line_dedup, packing, quality, simhash, toxicity
 from streamtally.sources.tables import read_table
 
 
@@ -63,3 +63,12 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, with its source as the host."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
     return language_id.identify_language(documents, declared="lang", host="source").drop("text")
+
+
+def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its lines that repeat an earlier line of the corpus up to two edits."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = line_dedup.repeated_lines(documents)
+    return documents.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeats"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "repeats")

@@ -25,10 +25,10 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame) -> DataFrame:
+def small_side(df: DataFrame, most_rows: int = COPIED_ROWS) -> DataFrame:
     """Store a join side of short rows; mark it for broadcast if it has few of them.
 
     A larger side is returned unmarked and joins by shuffle, with the same result.
     """
     kept = stored(df)
-    return F.broadcast(kept) if kept.limit(COPIED_ROWS + 1).count() <= COPIED_ROWS else kept
+    return F.broadcast(kept) if kept.limit(most_rows + 1).count() <= most_rows else kept
