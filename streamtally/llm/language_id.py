@@ -8,6 +8,7 @@ overall by grouped aggregation, and each level is smoothed towards the one above
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,11 +94,11 @@ def with_likelihoods(df: DataFrame, table: np.ndarray, text: str, name: str) ->
     return df.withColumn(name, F.when(letters, likelihoods(F.col(f"`{text}`"))))
 
 
-def normalised(logs: list[Column]) -> list[Column]:
-    """Probabilities from log weights."""
-    top = F.greatest(*logs)
-    total = sum((F.exp(x - top) for x in logs), F.lit(0.0))
-    return [F.exp(x - top) / total for x in logs]
+def chances(logs: Column) -> Column:
+    """Probabilities from an array of log weights."""
+    weights = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
+    return F.transform(F.array(weights), lambda w: F.transform(
+        w, lambda x: x / F.aggregate(w, F.lit(0.0), lambda total, y: total + y)))[0]
 
 
 def identify_language(df: DataFrame, text: str = "text", declared: str | None = None, host: str | None = None,
@@ -117,39 +118,40 @@ def identify_language(df: DataFrame, text: str = "text", declared: str | None =
     told = F.col(f"`{declared}`") if declared else F.lit(None).cast("string")
     if table is None:
         table = learn_trigrams(df.select(F.col(f"`{text}`").alias("text"), told.alias("language")), languages)
-    trust = [F.when(told == lang, np.log(DECLARED_TRUST).item()).when(
-        told.isin(*languages), np.log((1 - DECLARED_TRUST) / max(1, len(languages) - 1)).item()).otherwise(0.0)
+    trust = [F.when(told == lang, math.log(DECLARED_TRUST)).when(
+        told.isin(*languages), math.log((1 - DECLARED_TRUST) / max(1, len(languages) - 1))).otherwise(0.0)
         for lang in languages]
     marked = with_likelihoods(df, table, text, "_logs").withColumns({
         "_host": F.col(f"`{host}`").cast("string") if host else F.lit(None).cast("string"),
         "_suffix": F.coalesce(F.col(f"`{suffix}`").cast("string"), F.lit("")) if suffix else F.lit("")})
-    own = marked.withColumns({f"_e{i}": F.get("_logs", i) + trust[i] for i in names})
-    alone = normalised([F.col(f"_e{i}") for i in names])
-    soft = own.where("_logs is not null").select("_host", "_suffix", *[alone[i].alias(f"p{i}") for i in names])
-
-    hosts = stored(soft.groupBy("_host", "_suffix").agg(*[F.sum(f"p{i}").alias(f"h{i}") for i in names]))
-    suffixes = stored(hosts.groupBy("_suffix").agg(*[F.sum(f"h{i}").alias(f"s{i}") for i in names]))
-    overall = suffixes.agg(*[F.sum(f"s{i}") for i in names]).first()
-    everything = sum(x or 0.0 for x in overall) + 1.0
-    share = [((x or 0.0) + 1.0 / len(languages)) / everything for x in overall]
-
-    def smoothed(kind: str, above: list[Column | float]) -> list[Column]:
-        total = sum((F.coalesce(f"{kind}{i}", F.lit(0.0)) for i in names), F.lit(0.0))
-        return [(F.coalesce(f"{kind}{i}", F.lit(0.0)) + SMOOTHING * above[i]) / (total + SMOOTHING) for i in names]
-
-    by_suffix = suffixes.select("_suffix", *[c.alias(f"u{i}") for i, c in enumerate(smoothed("s", share))])
-    priors = small_side(hosts.where("_host is not null").join(by_suffix, "_suffix").select(
-        "_host", "_suffix", *[f"h{i}" for i in names], *[f"u{i}" for i in names]))
-    fallback = small_side(by_suffix.select("_suffix", *[F.col(f"u{i}").alias(f"v{i}") for i in names]))
-    joined = own.join(priors, ["_host", "_suffix"], "left").join(fallback, "_suffix", "left")
+    own = marked.withColumn("_evidence", F.zip_with("_logs", F.array(*trust), lambda x, y: x + y)).withColumn(
+        "_alone", chances(F.col("_evidence")))
+
+    def summed(rows: DataFrame, keys: list[str], counts: str, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.array(*[F.coalesce(F.sum(F.get(counts, i)), F.lit(0.0)) for i in names])
+                                       .alias(name))
+
+    def smoothed(counts: Column, above: Column) -> Column:
+        return F.zip_with(counts, above, lambda n, share: n + SMOOTHING * share)
+
+    def shares(counts: Column) -> Column:
+        return F.transform(counts, lambda n: n / F.aggregate(counts, F.lit(0.0), lambda total, y: total + y))
+
+    hosts = stored(summed(own.where("_logs is not null"), ["_host", "_suffix"], "_alone", "_counts"))
+    suffixes = stored(summed(hosts, ["_suffix"], "_counts", "_total"))
+    overall = summed(suffixes, [], "_total", "n").first()["n"]
+    even = [(n + 1 / len(languages)) / (sum(overall) + 1) for n in overall]
+    levels = small_side(suffixes.select("_suffix", shares(smoothed(
+        F.col("_total"), F.array(*[F.lit(x) for x in even]))).alias("_above")))
+    counts = small_side(hosts.where("_host is not null"))
+    joined = own.join(counts, ["_host", "_suffix"], "left").join(levels, "_suffix", "left")
     # A document is no evidence for itself: its own share leaves the host's counts.
-    others = joined.withColumns({f"h{i}": F.greatest(F.col(f"h{i}") - alone[i], F.lit(0.0)) for i in names})
-    prior = smoothed("h", [F.coalesce(f"u{i}", f"v{i}", F.lit(share[i])) for i in names])
-    final = others.withColumns({f"_f{i}": F.col(f"_e{i}") + F.log(prior[i]) for i in names})
-    chances = F.array(*normalised([F.col(f"_f{i}") for i in names]))
+    others = F.zip_with(F.coalesce("_counts", "_alone"), "_alone", lambda n, x: F.greatest(n - x, F.lit(0.0)))
+    final = joined.withColumn("_chances", chances(F.zip_with(
+        "_evidence", smoothed(others, F.col("_above")), lambda x, prior: x + F.log(prior))))
     best = F.array_max("_chances")
     kept = [c for c in df.columns if c not in ("language", "confidence", "accepted")]
-    return final.withColumn("_chances", F.when(F.col("_logs").isNotNull(), chances)).select(
+    return final.select(
         *[F.col(f"`{c}`") for c in kept],
         F.get(F.array(*[F.lit(x) for x in languages]), (F.array_position("_chances", best) - 1).cast("int"))
         .alias("language"),

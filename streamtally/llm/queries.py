@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import byte_bpe, exact_dedup, language_id, line_dedup, packing, quality, simhash, toxicity
+from streamtally.llm import byte_bpe, exact_dedup, html_text, language_id, line_dedup, packing, quality, simhash, toxicity
 from streamtally.sources.tables import read_table
 
 
@@ -72,3 +72,9 @@ def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeats"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), "repeats")
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    found = html_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
