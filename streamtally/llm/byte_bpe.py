@@ -33,7 +33,7 @@ SPLIT_PATTERN = (
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]++|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 # Text bytes whose words are encoded together; bounds a Python worker's memory.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 # Words longer than this are merged one by one with a heap instead of in the batch.
 LONG_WORD = 512
 NO_PAIR = np.int32(2**31 - 1)

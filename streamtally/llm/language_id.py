@@ -22,7 +22,7 @@ from streamtally.llm.storage import small_side, stored
 LANGUAGES = ("en", "de", "fr", "es")
 BUCKETS = 1 << 16
 # Text bytes whose trigrams are looked up at once.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19
 # Overlapping trigrams repeat much of each other's evidence.
 TRIGRAM_WEIGHT = 1 / 3
 # Chance that a declared language is right.
