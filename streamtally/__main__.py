@@ -67,15 +67,15 @@ def main(argv: list[str] | None = None) -> None:
         return
 
     from streamtally.sources.topics import archived_records, subscribe
-    from streamtally.streaming.click_stats import DEDUPE_DELAY, ClickStats
+    from streamtally.streaming.click_stats import ClickStats
 
     if args.brokers:
-        records, delay = subscribe(spark, args.brokers, args.topics), None
+        records, repeats = subscribe(spark, args.brokers, args.topics), False
     else:
         records = archived_records(spark, args.archive, args.topics, max_files_per_trigger=args.files_per_batch)
-        delay = DEDUPE_DELAY
+        repeats = True
     query = ClickStats(spark, args.out).start(records, args.checkpoint, interval=args.interval,
-                                              strict=args.strict, dedupe_delay=delay)
+                                              strict=args.strict, repeats=repeats)
     query.awaitTermination()
 
 

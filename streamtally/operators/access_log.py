@@ -94,18 +94,24 @@ def is_click(classified: DataFrame) -> Column:
     return classified["reject_reason"].isNull() & (classified["course_id"] != 0)
 
 
+def only(rows: DataFrame, columns: list[str], keep: Column) -> DataFrame:
+    """The columns of the rows for which ``keep`` holds, evaluated once per row.
+
+    The parsed columns pass through ``inline`` with the flag, and the filter stands on
+    its output. A plain filter would be pushed into the parse, where Catalyst would
+    repeat the whole decode-and-split chain for every column the filter uses.
+    """
+    parsed = F.struct(*[F.col(c) for c in columns], keep.alias("_keep"))
+    return rows.select(F.inline(F.array(parsed))).where(F.col("_keep")).drop("_keep")
+
+
 def keep_distinct(classified: DataFrame, columns: list[str], keep: Column) -> DataFrame:
     """Distinct records (by topic, partition and offset) for which ``keep`` holds.
 
     Copies are exact, so grouping on the key and the kept columns drops them in a
-    hash aggregate. ``keep`` is aggregated too and tested only after the
-    aggregate: a filter there cannot be pushed below it into the parse, where
-    Catalyst would otherwise inline the whole decode-and-split chain once for
-    every column the filter uses.
+    hash aggregate; only rows to be kept are shuffled for it.
     """
-    return (classified.select(*RECORD_KEY, *columns, keep.alias("_keep"))
-            .groupBy(*RECORD_KEY, *columns).agg(F.max("_keep").alias("_keep"))
-            .where(F.col("_keep")).drop("_keep"))
+    return only(classified, [*RECORD_KEY, *columns], keep).dropDuplicates()
 
 
 def parse_access_log(records: DataFrame) -> DataFrame:

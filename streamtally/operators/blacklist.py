@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import split_fields
-from streamtally.operators.joins import broadcast_if_small
-
-# Largest number of distinct blocked names that is broadcast to every task.
-BROADCAST_MAX_NAMES = 1_000_000
 
 
 def _fields(lines: DataFrame, text_col: str) -> DataFrame:
@@ -43,9 +39,8 @@ def rejected_lines(lines: DataFrame, text_col: str = "value", index: int = 1) ->
 
 
 def blocked_names(blacklist: DataFrame, name_col: str = "name") -> DataFrame:
-    """Distinct blocked names, broadcast when their number is within bounds."""
-    names = blacklist.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    return broadcast_if_small(names, BROADCAST_MAX_NAMES)
+    """Distinct blocked names; adaptive execution broadcasts them when they are small."""
+    return blacklist.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
 
 
 def flag_blacklisted(keyed: DataFrame, blacklist: DataFrame) -> DataFrame:

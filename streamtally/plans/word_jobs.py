@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import words as wops
-from streamtally.sources.tables import read_table, spread
+from streamtally.sources.tables import read_table
 from streamtally.streaming.intake import event_bodies
 
 LINES_TABLE = "text_lines"
@@ -18,22 +18,22 @@ FREQUENT_EPS = 0.0001
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of every line with its line id and 1-based position."""
-    return wops.tokenize_with_position(spread(read_table(spark, tables_dir, LINES_TABLE)))
+    return wops.tokenize_with_position(read_table(spark, tables_dir, LINES_TABLE))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every word over all lines."""
-    return wops.word_counts(spread(read_table(spark, tables_dir, LINES_TABLE)))
+    return wops.word_counts(read_table(spark, tables_dir, LINES_TABLE))
 
 
 def sql_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts by SQL over the view ``words``."""
-    return wops.sql_word_counts(spread(read_table(spark, tables_dir, LINES_TABLE)))
+    return wops.sql_word_counts(read_table(spark, tables_dir, LINES_TABLE))
 
 
 def heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words holding at least 0.1% of all tokens, with their exact counts, in bounded memory."""
-    return wops.frequent_words(spread(read_table(spark, tables_dir, LINES_TABLE)), phi=FREQUENT_PHI,
+    return wops.frequent_words(read_table(spark, tables_dir, LINES_TABLE), phi=FREQUENT_PHI,
                                eps=FREQUENT_EPS)
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from streamtally.operators import counters as ops
-from streamtally.operators.joins import broadcast_if_small
 from streamtally.sinks import files, snapshots
 
 COMPACTED = "_compacted"
@@ -42,12 +41,8 @@ class CounterStore:
 
     @staticmethod
     def _write(df: DataFrame, root: str) -> None:
-        # One task per batch partition keeps each batch in one file; the explicit
-        # task count stops adaptive execution from coalescing many small batches
-        # into one task that would then create every batch folder in turn.
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        (df.repartition(slots, "counter", "writer", "batch_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The rows come spread by their keys; one batch is written as it lies.
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("counter", "writer", "batch_id").parquet(root))
 
     def write_batch(self, deltas: DataFrame, counter: str, writer: str, batch_id: int) -> None:
@@ -73,7 +68,9 @@ class CounterStore:
 
         Rows repeated by replayed deliveries are stored once.
         """
-        self._write(ops.distinct_deltas(increments), self.root)
+        # A rebalance brings a batch's rows together in few files, and splits large ones.
+        history = ops.distinct_deltas(increments).hint("rebalance", "counter", "writer", "batch_id")
+        self._write(history, self.root)
 
     def deltas(self, counter: str) -> DataFrame:
         """All stored deltas of one counter, with their writer and batch id.
@@ -137,7 +134,7 @@ class CounterStore:
         """
         deltas = self.all_deltas()
         if committed is not None:
-            deltas = (deltas.join(broadcast_if_small(committed.select("writer", "last_batch_id")), "writer")
+            deltas = (deltas.join(committed.select("writer", "last_batch_id"), "writer")
                       .where(F.col("batch_id") <= F.col("last_batch_id")).drop("last_batch_id"))
         table = f"{self.root}/{COMPACTED}"
         version = snapshots.next_version(self.spark, table)

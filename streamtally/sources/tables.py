@@ -16,20 +16,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over all task slots when it has fewer splits than slots.
-
-    A table stored as one large row group is read by one task; for jobs that
-    spend most of their time parsing each row, a round-robin repartition lets
-    every core work. Large tables already have more splits than slots and are
-    returned unchanged, so no shuffle is added where the scan is parallel.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def key_table(spark: SparkSession, keys, column: str = "name") -> DataFrame:
     """A one-column lookup table from a literal list of keys (a blacklist written in code).
 

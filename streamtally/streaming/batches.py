@@ -11,19 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded(batch: DataFrame) -> DataFrame:
-    """A micro-batch with at most as many partitions as the cluster has task slots.
-
-    A micro-batch that comes out of a stateful step has one partition per state
-    partition, often far more than there are cores for a small batch; merging
-    them (no shuffle) keeps each batch's writes to a few files and tasks.
-    """
-    slots = batch.sparkSession.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() > slots:
-        return batch.coalesce(slots)
-    return batch
-
-
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, writer: str | None = None) -> None:
     """Store ``df`` as the rows of batch ``batch_id`` (of ``writer``) under ``path``."""
     parts = ["batch_id"]
@@ -44,6 +31,11 @@ def read_batches(spark, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def stored_batch(spark, path: str, batch_id: int) -> DataFrame:
-    """The rows stored for one batch (read back from its partition)."""
-    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
+def stored_batch(like: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The rows stored for one batch, with the columns of ``like``; only its own folder is read."""
+    from streamtally.sinks import files
+
+    spark, folder = like.sparkSession, f"{path}/batch_id={batch_id}"
+    if not files.exists(spark, folder):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(folder)

@@ -18,8 +18,8 @@ def start_blacklist_filter(lines: DataFrame, blacklist: DataFrame, out_path: str
                            trigger: str | None = TRIGGER, show: bool = False) -> StreamingQuery:
     """Pass on the lines whose name is not blocked; quarantine lines without a name.
 
-    The blocked names are read, de-duplicated and size-checked once, then joined
-    with every micro-batch (broadcast when small enough).
+    The blocked names are read and de-duplicated once, then joined with every
+    micro-batch; adaptive execution broadcasts them when they are small.
     """
     names = bl.blocked_names(blacklist).cache()
 
@@ -29,7 +29,7 @@ def start_blacklist_filter(lines: DataFrame, blacklist: DataFrame, out_path: str
         overwrite_batch(kept, out_path, batch_id)
         overwrite_batch(bl.rejected_lines(batch).select(*keep), rejects_path, batch_id)
         if show:
-            show_batch(stored_batch(batch.sparkSession, out_path, batch_id), f"batch {batch_id}")
+            show_batch(stored_batch(kept, out_path, batch_id), f"batch {batch_id}")
 
     return runner.start_per_batch(lines, per_batch, checkpoint, trigger)
 

@@ -2,10 +2,8 @@
 
 Each micro-batch (every 30 seconds by default):
 
-1. Redelivered copies are dropped by (topic, partition, offset). The state for
-   this is kept only while the broker timestamp is within the watermark delay,
-   so it stays bounded; a copy arriving later is behind the watermark and is
-   dropped as late. A broker subscription repeats no offset and can skip this.
+1. Redelivered copies are dropped by (topic, partition, offset), whenever they
+   arrive. A broker subscription repeats no offset and can skip this.
 2. Lines are parsed once and the parsed batch is persisted for the writes below.
 3. Rejects are written with their reason (or, in strict mode, fail the batch).
 4. Course clicks are counted per arrival interval, log day and course, and
@@ -31,10 +29,9 @@ from streamtally.sinks import files
 from streamtally.sinks.counter_store import CounterStore
 from streamtally.sources.topics import RECORD_KEY
 from streamtally.streaming import runner
-from streamtally.streaming.batches import bounded, overwrite_batch
+from streamtally.streaming.batches import overwrite_batch, read_batches
 
 DEFAULT_WRITER = "click_stats"
-DEDUPE_DELAY = "1 hour"
 
 # Schemas of the stored tables, for reading a table no batch has written yet.
 COURSE_DELTA_SCHEMA = ("row_key string, batch_start timestamp, day string, host string, course_id int, "
@@ -43,16 +40,15 @@ REFERRAL_DELTA_SCHEMA = COURSE_DELTA_SCHEMA
 REJECT_SCHEMA = "topic string, partition int, offset bigint, line string, reason string"
 
 
-def drop_redeliveries(records: DataFrame, delay: str | None = DEDUPE_DELAY) -> DataFrame:
-    """Stream of records with redelivered copies removed, using bounded state.
+def drop_redeliveries(records: DataFrame, repeats: bool = True) -> DataFrame:
+    """Stream of records with redelivered copies removed, however late they come.
 
-    ``delay=None`` skips the step: a broker subscription tracked by the query's
-    checkpoint delivers each offset once, so only archives and relays that can
-    repeat records need it.
+    The state keeps every (topic, partition, offset) seen, on disk and spread over the
+    state partitions, so no first delivery is ever taken for late. ``repeats=False``
+    skips the step: a broker subscription tracked by the query's checkpoint delivers
+    each offset once, so only archives and relays that can repeat records need it.
     """
-    if delay is None:
-        return records
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return records.dropDuplicates(RECORD_KEY) if repeats else records
 
 
 class ClickStats:
@@ -67,7 +63,7 @@ class ClickStats:
 
     def process_batch(self, batch: DataFrame, batch_id: int, strict: bool = False) -> None:
         """Clean one micro-batch and write its rejects and counter increments."""
-        classified = al.with_click_keys(al.classify(bounded(batch))).select(
+        classified = al.with_click_keys(al.classify(batch)).select(
             *RECORD_KEY, "timestamp", "line", "reject_reason", "course_id", "day", "host")
         classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -87,13 +83,13 @@ class ClickStats:
             classified.unpersist()
 
     def start(self, records: DataFrame, checkpoint: str, interval: str | None = ck.CLICK_BATCH_INTERVAL,
-              strict: bool = False, dedupe_delay: str | None = DEDUPE_DELAY) -> StreamingQuery:
+              strict: bool = False, repeats: bool = True) -> StreamingQuery:
         """Start the stream over ``records`` (broker or archived topic records).
 
-        Pass ``dedupe_delay=None`` for a broker subscription, which repeats no
+        Pass ``repeats=False`` for a broker subscription, which repeats no
         offset, to keep no de-duplication state.
         """
-        deduped = drop_redeliveries(records, dedupe_delay)
+        deduped = drop_redeliveries(records, repeats)
         writer = deduped.writeStream.foreachBatch(
             lambda batch, batch_id: self.process_batch(batch, batch_id, strict))
         return runner.start(writer, checkpoint, interval, name=None)
@@ -150,6 +146,5 @@ class ClickStats:
 
     def rejects(self) -> DataFrame:
         """Quarantined records: (topic, partition, offset, line, reason)."""
-        if not files.exists(self.spark, self.rejects_path):
-            return self.spark.createDataFrame([], REJECT_SCHEMA)
-        return self.spark.read.parquet(self.rejects_path).select(*RECORD_KEY, "line", "reason")
+        stored = read_batches(self.spark, self.rejects_path, f"{REJECT_SCHEMA}, writer string, batch_id bigint")
+        return stored.select(*RECORD_KEY, "line", "reason")

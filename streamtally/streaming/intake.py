@@ -13,8 +13,8 @@ from streamtally.sinks import topics as topic_sink
 from streamtally.sinks.console import show_batch
 from streamtally.sources.topics import RECORD_KEY
 from streamtally.streaming import runner
-from streamtally.streaming.batches import overwrite_batch
-from streamtally.streaming.click_stats import DEDUPE_DELAY, drop_redeliveries
+from streamtally.streaming.batches import overwrite_batch, stored_batch
+from streamtally.streaming.click_stats import drop_redeliveries
 
 
 def start_file_sink(stream: DataFrame, out_path: str, checkpoint: str, trigger: str | None = None,
@@ -26,9 +26,9 @@ def start_file_sink(stream: DataFrame, out_path: str, checkpoint: str, trigger:
     return runner.start(writer, checkpoint, trigger)
 
 
-def topic_intake(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def topic_intake(records: DataFrame, repeats: bool = True) -> DataFrame:
     """Records with the broker's schema, each (topic, partition, offset) once."""
-    return drop_redeliveries(records, delay).select(*RECORD_KEY, "key", "value", "timestamp")
+    return drop_redeliveries(records, repeats).select(*RECORD_KEY, "key", "value", "timestamp")
 
 
 def event_bodies(events: DataFrame) -> DataFrame:
@@ -68,18 +68,18 @@ def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 def clean_click_messages(records: DataFrame) -> DataFrame:
     """Keyless messages holding each clean click's decoded line, unchanged."""
     classified = al.classify(records)
-    return topic_sink.as_messages(classified.where(al.is_click(classified)), "line")
+    return topic_sink.as_messages(al.only(classified, ["line"], al.is_click(classified)), "line")
 
 
 def start_publish_clicks(records: DataFrame, checkpoint: str, brokers: str | None = None,
                          topic: str | None = None, outbox: str | None = None,
-                         trigger: str | None = "30 seconds", delay: str = DEDUPE_DELAY) -> StreamingQuery:
+                         trigger: str | None = "30 seconds", repeats: bool = True) -> StreamingQuery:
     """Publish each clean click to a broker topic (acks from all replicas).
 
     Without brokers, the messages go to a Parquet outbox with the same (key,
     value) columns, for a later relay or for inspection.
     """
-    messages = clean_click_messages(drop_redeliveries(records, delay))
+    messages = clean_click_messages(drop_redeliveries(records, repeats))
     if brokers:
         return runner.start(topic_sink.publish_stream(messages, brokers, topic, checkpoint),
                             checkpoint, trigger)
@@ -98,8 +98,7 @@ def start_preview(stream: DataFrame, checkpoint: str, rows: int = 10, trigger: s
         head = batch.limit(rows)
         if keep_path:
             overwrite_batch(head, keep_path, batch_id)
-            show_batch(batch.sparkSession.read.parquet(keep_path).where(F.col("batch_id") == batch_id)
-                       .drop("batch_id"), f"batch {batch_id}", rows)
+            show_batch(stored_batch(head, keep_path, batch_id), f"batch {batch_id}", rows)
         else:
             show_batch(head, f"batch {batch_id}", rows)
 

@@ -30,7 +30,7 @@ def rows(df, *cols):
 def test_click_stream_equals_batch_across_batches_and_restart(spark, sf0001, scratch):
     log = read_table(spark, sf0001, "log_records")
     staged = f"{scratch}/staged"
-    land(log, staged, 4, "timestamp")
+    land(log, staged, 4, F.struct("topic", "partition", "offset"))
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     stats = ClickStats(spark, f"{scratch}/out")
@@ -103,7 +103,7 @@ def test_topic_intake_each_record_once_across_restarts(spark, sf0001, scratch):
     from streamtally.streaming import intake
     log = read_table(spark, sf0001, "log_records")
     staged = f"{scratch}/staged"
-    land(log, staged, 3, "timestamp")
+    land(log, staged, 3, F.struct("topic", "partition", "offset"))
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     for phase in ([1], [2, 3]):
@@ -118,6 +118,14 @@ def test_topic_intake_each_record_once_across_restarts(spark, sf0001, scratch):
     assert rows(out, "topic", "partition", "offset") == rows(expected, "topic", "partition", "offset")
 
 
+def test_clean_log_has_no_rejects(spark, sf0001, scratch):
+    clean = read_table(spark, sf0001, "log_records").where("topic = 'course-access'").limit(1).withColumn(
+        "value", F.encode(F.lit('1.1.1.1\t2026-05-01 10:00:00\t"GET /class/1.html HTTP/1.1"\t200\t-'), "UTF-8"))
+    stats = ClickStats(spark, f"{scratch}/out")
+    stats.process_batch(clean, 0)
+    assert stats.rejects().count() == 0 and stats.course_counters().count() == 1
+
+
 def test_strict_click_batch_refuses_rejects(spark, sf0001, scratch):
     log = read_table(spark, sf0001, "log_records")
     stats = ClickStats(spark, f"{scratch}/out")
