@@ -4,7 +4,9 @@ Two lines within ``edits`` edits of each other share a piece: if one is cut into
 ``edits + 1`` segments, at least one segment stands unchanged in the other, moved by a
 few characters at most. Every distinct line is therefore indexed by its segments and
 looks up the substrings that could match a segment of a line of its own length or
-slightly less. Lines that meet are compared by a banded bit-parallel edit distance.
+slightly less. Lines that meet must also agree in nearly all of 64 counts of character
+pairs, which keeps the many variants of one line from all being compared in full; the
+rest are compared by a banded bit-parallel edit distance.
 A line is dropped where an equal line, or one within the edits, stands earlier in
 the corpus (by key, then line number).
 """
@@ -54,6 +56,17 @@ def lookups(size: int, edits: int) -> list[tuple[int, int, int]]:
     return found
 
 
+def pair_parity(text: str) -> int:
+    """64 bits that tell whether the character pairs that fall to each bit are odd in number.
+
+    An edit removes and adds at most four pairs in all, so it changes at most four bits.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    places = (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(26)
+    odd = np.bincount(places, minlength=64).astype(np.uint8) & 1
+    return int(np.packbits(odd, bitorder="little").view("<u8")[0])
+
+
 def band_distance(left: list[str], right: list[str], edits: int) -> np.ndarray:
     """Edit distance of each pair, exact up to ``edits`` and larger than that otherwise.
 
@@ -93,14 +106,14 @@ def band_distance(left: list[str], right: list[str], edits: int) -> np.ndarray:
 
 
 def pieces(df: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """(piece, line, looks_up): segment hashes of each line to be found, and substring hashes to look up."""
+    """(piece, line, parity, looks_up): segment hashes of each line to be found, and substring hashes to look up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, plans = xxhash.xxh64_intdigest, {}
         sent: set[int] = set()
         for batch in batches:
             for start in range(0, len(batch), 500):
-                piece, line, kind = [], [], []
+                piece, line, parity, kind = [], [], [], []
                 for value in batch.column(0)[start:start + 500]:
                     for text in value.as_py().split("\n"):
                         size = len(text)
@@ -113,23 +126,26 @@ def pieces(df: DataFrame, edits: int, least_chars: int) -> DataFrame:
                         plan = plans[size]
                         piece.extend([digest(text[at:at + n], seed) for seed, at, n in plan])
                         line.extend([name] * len(plan))
+                        parity.extend([pair_parity(text)] * len(plan))
                         kind.extend([False] * (edits + 1) + [True] * (len(plan) - edits - 1))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.array(piece, np.uint64).view(np.int64)),
-                     pa.array(np.array(line, np.uint64).view(np.int64)), pa.array(kind, pa.bool_())],
-                    names=["piece", "line", "looks_up"])
+                     pa.array(np.array(line, np.uint64).view(np.int64)),
+                     pa.array(np.array(parity, np.uint64).view(np.int64)), pa.array(kind, pa.bool_())],
+                    names=["piece", "line", "parity", "looks_up"])
                 if len(sent) > REMEMBERED:
                     sent.clear()
 
-    return df.select("text").mapInArrow(run, "piece bigint, line bigint, looks_up boolean")
+    return df.select("text").mapInArrow(run, "piece bigint, line bigint, parity bigint, looks_up boolean")
 
 
 def close_lines(rows: DataFrame, lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
     """(line, other): hashes of different lines within ``edits`` edits, in both orders."""
     found = pieces(rows, edits, least_chars)
-    index = found.where("not looks_up").select("piece", F.col("line").alias("a"))
-    probe = found.where("looks_up").select("piece", F.col("line").alias("b"))
-    met = stored(index.join(probe, "piece").where("a <> b")
+    index = found.where("not looks_up").select("piece", F.col("line").alias("a"), F.col("parity").alias("p"))
+    probe = found.where("looks_up").select("piece", F.col("line").alias("b"), F.col("parity").alias("q"))
+    met = stored(index.join(probe, "piece").where("a <> b").where(
+        F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= 4 * edits)
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     needed = small_side(met.select(F.explode(F.array("a", "b")).alias("line")).distinct(), 1_000_000)
     texts = stored(lines.join(needed, "line").groupBy("line").agg(F.first("text").alias("text")))
