@@ -105,15 +105,15 @@ def band_distance(left: list[str], right: list[str], edits: int) -> np.ndarray:
     return np.where(np.abs(m - n) > edits, edits + 1, distance)
 
 
-def pieces(df: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """(piece, line, parity, looks_up): segment hashes of each line to be found, and substring hashes to look up."""
+def pieces(df: DataFrame, edits: int, least_chars: int, to_find: bool) -> DataFrame:
+    """(piece, line, parity): hashes of each line's substrings to look up, or of its own segments."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, plans = xxhash.xxh64_intdigest, {}
         sent: set[int] = set()
         for batch in batches:
             for start in range(0, len(batch), 500):
-                piece, line, parity, kind = [], [], [], []
+                piece, line, parity, copies = [], [], [], []
                 for value in batch.column(0)[start:start + 500]:
                     for text in value.as_py().split("\n"):
                         size = len(text)
@@ -121,31 +121,30 @@ def pieces(df: DataFrame, edits: int, least_chars: int) -> DataFrame:
                             continue
                         sent.add(name)
                         if size not in plans:
-                            own = [(size * (edits + 1) + i, at, n) for i, (at, n) in enumerate(segments(size, edits))]
-                            plans[size] = own + lookups(size, edits)
+                            plans[size] = lookups(size, edits) if to_find else [
+                                (size * (edits + 1) + i, at, n) for i, (at, n) in enumerate(segments(size, edits))]
                         plan = plans[size]
                         piece.extend([digest(text[at:at + n], seed) for seed, at, n in plan])
-                        line.extend([name] * len(plan))
-                        parity.extend([pair_parity(text)] * len(plan))
-                        kind.extend([False] * (edits + 1) + [True] * (len(plan) - edits - 1))
+                        line.append(name)
+                        parity.append(pair_parity(text))
+                        copies.append(len(plan))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.array(piece, np.uint64).view(np.int64)),
-                     pa.array(np.array(line, np.uint64).view(np.int64)),
-                     pa.array(np.array(parity, np.uint64).view(np.int64)), pa.array(kind, pa.bool_())],
-                    names=["piece", "line", "parity", "looks_up"])
+                     pa.array(np.repeat(np.array(line, np.uint64), np.array(copies, int)).view(np.int64)),
+                     pa.array(np.repeat(np.array(parity, np.uint64), np.array(copies, int)).view(np.int64))],
+                    names=["piece", "line", "parity"])
                 if len(sent) > REMEMBERED:
                     sent.clear()
 
-    return df.select("text").mapInArrow(run, "piece bigint, line bigint, parity bigint, looks_up boolean")
+    return df.select("text").mapInArrow(run, "piece bigint, line bigint, parity bigint")
 
 
 def close_lines(rows: DataFrame, lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
     """(line, other): hashes of different lines within ``edits`` edits, in both orders."""
-    found = pieces(rows, edits, least_chars)
-    index = found.where("not looks_up").select("piece", F.col("line").alias("a"), F.col("parity").alias("p"))
-    probe = found.where("looks_up").select("piece", F.col("line").alias("b"), F.col("parity").alias("q"))
-    met = stored(index.join(probe, "piece").where("a <> b").where(
-        F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= 4 * edits)
+    index = pieces(rows, edits, least_chars, to_find=False).toDF("piece", "a", "p")
+    probe = pieces(rows, edits, least_chars, to_find=True).toDF("piece", "b", "q")
+    alike = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= 4 * edits
+    met = stored(index.join(probe, "piece").where("a <> b").where(alike)
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     needed = small_side(met.select(F.explode(F.array("a", "b")).alias("line")).distinct(), 1_000_000)
     texts = stored(lines.join(needed, "line").groupBy("line").agg(F.first("text").alias("text")))
