@@ -6,14 +6,15 @@ same batch again (a retried task, a restarted stream) leaves the totals
 unchanged; totals are sums over the partitions, read back with Spark.
 
 As batches accumulate, ``compact`` rolls the committed history up into one
-total per key, published as a snapshot together with the last batch it covers
-for each writer. Readers add the deltas of later batches to the snapshot, so
-totals read the same before and after a compaction.
+total per key, published as a snapshot together with the ranges of batches it
+covers for each writer. Readers add the deltas of all other batches to the
+snapshot, so totals read the same before and after a compaction, and a batch
+stored late, between compacted ones, still counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -105,23 +106,23 @@ class CounterStore:
         return versions[-1]
 
     def totals(self) -> DataFrame:
-        """Current total of every (counter, row_key): compacted snapshot plus later deltas.
+        """Current total of every (counter, row_key): compacted snapshot plus the other deltas.
 
-        The snapshot's marks (one row per writer) become a literal predicate on
-        the partition columns, so only batch folders newer than the snapshot are
-        read; older ones are pruned before any file is opened.
+        The snapshot's marks (one row per writer and unbroken range of batch ids)
+        become a literal predicate on the partition columns, so the folders of
+        compacted batches are pruned before any file is opened.
         """
         deltas = self.all_deltas()
         version = self._marks()
         if version is None:
             return (deltas.groupBy("counter", "row_key")
                     .agg(F.sum("delta").cast("bigint").alias("click_count")))
-        marks = {r["writer"]: r["last_batch_id"] for r in self.spark.read.parquet(f"{version}/marks").collect()}
-        newer = ~F.col("writer").isin(list(marks)) if marks else F.lit(True)
-        for writer, last in marks.items():
-            newer = newer | ((F.col("writer") == writer) & (F.col("batch_id") > last))
+        covered = F.lit(False)
+        for mark in self.spark.read.parquet(f"{version}/marks").collect():
+            covered = covered | ((F.col("writer") == mark["writer"]) & F.col("batch_id").between(
+                mark["first_batch_id"], mark["last_batch_id"]))
         base = self.spark.read.parquet(f"{version}/totals").select("counter", "row_key", "click_count")
-        later = (deltas.where(newer)
+        later = (deltas.where(~covered)
                  .groupBy("counter", "row_key").agg(F.sum("delta").cast("bigint").alias("click_count")))
         return ops.merge_totals(base, later)
 
@@ -142,7 +143,11 @@ class CounterStore:
          .agg(F.sum("delta").cast("bigint").alias("click_count"),
               F.countDistinct("writer", "batch_id").alias("batches"))
          .write.mode("errorifexists").parquet(f"{version}/totals"))
-        (deltas.groupBy("writer").agg(F.max("batch_id").alias("last_batch_id"))
+        # Ids of an unbroken range all differ from their rank by the same number.
+        rank = F.row_number().over(Window.partitionBy("writer").orderBy("batch_id"))
+        (deltas.select("writer", "batch_id").distinct().withColumn("range", F.col("batch_id") - rank)
+         .groupBy("writer", "range")
+         .agg(F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id")).drop("range")
          .write.mode("errorifexists").parquet(f"{version}/marks"))
         return version
 

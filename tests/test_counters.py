@@ -72,6 +72,16 @@ def test_compaction_rolls_up_only_committed(spark, scratch):
     assert totals_of(store.totals()) == {("a", "k"): 3}
 
 
+def test_batch_stored_between_compacted_ones_counts(spark, scratch):
+    store = CounterStore(spark, f"{scratch}/counters")
+    store.write_history(increments(spark, [("w", 0, "a", "k", 1), ("w", 2, "a", "k", 1)]))
+    store.compact()
+    store.write_batch(spark.createDataFrame([("k", 10)], "row_key string, delta long"), "a", "w", 1)
+    assert totals_of(store.totals()) == {("a", "k"): 12}
+    store.compact()
+    assert totals_of(store.totals()) == {("a", "k"): 12}
+
+
 def test_merge_totals(spark):
     old = spark.createDataFrame([("c", "a", 1), ("c", "b", 2)], "counter string, row_key string, click_count long")
     new = spark.createDataFrame([("c", "b", 3), ("d", "a", 4)], "counter string, row_key string, click_count long")

@@ -76,7 +76,7 @@ def test_replayed_batch_and_failure_during_the_write(spark, sf0001, scratch, mon
 def test_word_streams_match_batch_and_survive_restart(spark, sf0001, scratch):
     lines = read_table(spark, sf0001, "text_lines")
     staged = f"{scratch}/staged"
-    land(lines, staged, 3, "line_id")
+    land(lines, staged, 3, F.desc("arrived"))
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     for phase in ([1], [2, 3]):
@@ -87,16 +87,17 @@ def test_word_streams_match_batch_and_survive_restart(spark, sf0001, scratch):
         stream = stream_files(spark, f"{landing}/*", lines.schema, max_files_per_trigger=1)
         ws.start_interval_counts(stream, "arrived", f"{scratch}/intervals", f"{scratch}/ck_int",
                                  trigger=None).awaitTermination()
-        stream = stream_files(spark, f"{landing}/*", lines.schema, max_files_per_trigger=1)
-        ws.start_running_updates(stream, "arrived", f"{scratch}/updates", f"{scratch}/ck_upd",
-                                 trigger=None).awaitTermination()
     expected = rows(wops.word_counts(lines), "word", "count")
     assert rows(ws.read_running_totals(spark, f"{scratch}/totals"), "word", "count") == expected
     assert rows(ws.read_interval_counts(spark, f"{scratch}/intervals"), "batch_start", "word", "count") == \
         rows(wops.interval_word_counts(lines, "arrived"), "batch_start", "word", "count")
-    updates = ws.read_running_updates(spark, f"{scratch}/updates")
+    updates = ws.read_running_updates(spark, f"{scratch}/intervals")
     last = updates.groupBy("word").agg(F.max_by("count", "batch_start").alias("count"))
     assert rows(last, "word", "count") == expected
+    in_order = Window.partitionBy("word").orderBy("batch_start")
+    assert rows(updates, "batch_start", "word", "count") == rows(
+        wops.interval_word_counts(lines, "arrived").withColumn("count", F.sum("count").over(in_order)),
+        "batch_start", "word", "count")
 
 
 def test_topic_intake_each_record_once_across_restarts(spark, sf0001, scratch):
