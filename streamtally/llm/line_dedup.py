@@ -31,6 +31,8 @@ LEAST_CHARS = 30
 REMEMBERED = 200_000
 # Characters compared at once.
 CELLS = 1 << 21
+# Lines whose character pairs are counted at once.
+LINES = 256
 
 
 def segments(size: int, edits: int) -> list[tuple[int, int]]:
@@ -56,15 +58,21 @@ def lookups(size: int, edits: int) -> list[tuple[int, int, int]]:
     return found
 
 
-def pair_parity(text: str) -> int:
-    """64 bits that tell whether the character pairs that fall to each bit are odd in number.
+def pair_parities(lines: list[str]) -> np.ndarray:
+    """For each line, 64 bits that tell whether the character pairs that fall to each are odd in number.
 
-    An edit removes and adds at most four pairs in all, so it changes at most four bits.
+    Pairs with the newline before and after the line count too. An edit removes and
+    adds at most four pairs in all, so it changes at most four bits.
     """
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
-    places = (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(26)
-    odd = np.bincount(places, minlength=64).astype(np.uint8) & 1
-    return int(np.packbits(odd, bitorder="little").view("<u8")[0])
+    found = [np.empty(0, dtype="<u8")]
+    for at in range(0, len(lines), LINES):
+        part = lines[at:at + LINES]
+        codes = np.frombuffer("\n".join(["", *part, ""]).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        bits = (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(26)
+        owner = np.repeat(np.arange(len(part)) * 64, [len(x) + 1 for x in part])
+        odd = np.bincount(owner + bits, minlength=64 * len(part)).astype(np.uint8) & 1
+        found.append(np.packbits(odd, bitorder="little").view("<u8"))
+    return np.concatenate(found)
 
 
 def band_distance(left: list[str], right: list[str], edits: int) -> np.ndarray:
@@ -113,7 +121,7 @@ def pieces(df: DataFrame, edits: int, least_chars: int, to_find: bool) -> DataFr
         sent: set[int] = set()
         for batch in batches:
             for start in range(0, len(batch), 500):
-                piece, line, parity, copies = [], [], [], []
+                piece, line, fresh, copies = [], [], [], []
                 for value in batch.column(0)[start:start + 500]:
                     for text in value.as_py().split("\n"):
                         size = len(text)
@@ -126,12 +134,12 @@ def pieces(df: DataFrame, edits: int, least_chars: int, to_find: bool) -> DataFr
                         plan = plans[size]
                         piece.extend([digest(text[at:at + n], seed) for seed, at, n in plan])
                         line.append(name)
-                        parity.append(pair_parity(text))
+                        fresh.append(text)
                         copies.append(len(plan))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.array(piece, np.uint64).view(np.int64)),
                      pa.array(np.repeat(np.array(line, np.uint64), np.array(copies, int)).view(np.int64)),
-                     pa.array(np.repeat(np.array(parity, np.uint64), np.array(copies, int)).view(np.int64))],
+                     pa.array(np.repeat(pair_parities(fresh), np.array(copies, int)).view(np.int64))],
                     names=["piece", "line", "parity"])
                 if len(sent) > REMEMBERED:
                     sent.clear()

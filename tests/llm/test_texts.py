@@ -173,7 +173,8 @@ def test_band_distance_and_shared_segments():
         true = edit_distance(a, b)
         assert d == true if true <= 2 else d > 2
         short, long = sorted((a, b), key=len)
-        assert (line_dedup.pair_parity(a) ^ line_dedup.pair_parity(b)).bit_count() <= 4 * true
+        bits, others = line_dedup.pair_parities([a, b]).tolist()
+        assert (bits ^ others).bit_count() <= 4 * true
         if true <= 2:
             own = {(len(short) * 3 + i, short[s:s + n]) for i, (s, n) in enumerate(line_dedup.segments(len(short), 2))}
             assert own & {(seed, long[s:s + n]) for seed, s, n in line_dedup.lookups(len(long), 2)}
