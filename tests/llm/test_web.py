@@ -21,6 +21,16 @@ def test_template_text_is_deduced_from_the_site(spark):
     assert html_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    head = "<head><meta charset='utf-8'></head><nav><ul><li>Home</ul></nav>"
+    plain = f"{head}<div id='post-7'><div><p>Same story</div><section>told again</section></div>"
+    marked = f"{head}<article><p>Same story</article><div>Visit "
+    rows = [(i, f"http://a.example/?from={i}", plain + f"<footer>{i}</footer>") for i in range(12)]
+    rows += [(20 + i, f"http://b.example/{i}", f"{marked}{i}</div>") for i in range(12)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {(r.page_id < 20, r.text) for r in found.collect()} == {(True, "Same story\n\ntold again"), (False, "Same story")}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "http://A.example/x#top", "2026-05-01 10:00:00", 200, {"ETag": '"1"', "Date": "a", "Content-Type": "text/html"}, "one"),
