@@ -1,6 +1,8 @@
 """Language identification by fusing text, declared language, address suffix and host.
 
-The text gives a likelihood per language from hashed byte trigrams. The declared
+The text gives a likelihood per language from hashed byte trigrams. Beside the
+languages stands a class for all other text, with the same bytes in random order: what
+resembles no language more than that has none. The declared
 language counts as evidence of stated reliability. The prior comes from the other
 documents of the same host: languages are counted per host, per address suffix and
 overall by grouped aggregation, and each level is smoothed towards the one above it.
@@ -19,8 +21,11 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.storage import small_side, stored
 
-LANGUAGES = ("en", "de", "fr", "es")
 BUCKETS = 1 << 16
+# Texts that must be declared to be in a language for it to be learned.
+LEAST_DECLARED = 10
+# Share of a language's trigrams that are taken to be bytes in random order.
+RANDOM_SHARE = 0.3
 # Text bytes whose trigrams are looked up at once.
 CHUNK_BYTES = 1 << 19
 # Overlapping trigrams repeat much of each other's evidence.
@@ -31,8 +36,8 @@ DECLARED_TRUST = 0.9
 SMOOTHING = 10.0
 
 
-def trigrams(batch: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of rows: first row, trigram buckets of all their bytes, and the rows' byte counts.
+def trigrams(batch: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, bytes]]:
+    """Runs of rows: first row, trigram buckets of all their bytes, the rows' byte counts, and the bytes.
 
     The last two bytes of a row start no trigram and get the bucket after the last.
     """
@@ -42,48 +47,65 @@ def trigrams(batch: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         while start + len(texts) < len(batch) and (not texts or size < CHUNK_BYTES):
             texts.append((batch[start + len(texts)].as_py() or "").lower().encode())
             size += len(texts[-1])
-        data = np.frombuffer(b"".join(texts) + b"\0\0", dtype=np.uint8).astype(np.uint32)
+        joined = b"".join(texts)
+        data = np.frombuffer(joined + b"\0\0", dtype=np.uint8).astype(np.uint32)
         buckets = (((data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761)) >> 16).astype(np.int32)
         lengths = np.array([len(t) for t in texts])
         ends = np.cumsum(lengths)
         for back in (1, 2):
             buckets[ends[lengths >= back] - back] = BUCKETS
-        yield start, buckets, lengths
+        yield start, buckets, lengths, joined
         start += len(texts)
 
 
+def random_trigrams(byte_counts: np.ndarray) -> np.ndarray:
+    """Probability of each trigram bucket if bytes follow each other at random."""
+    share = (byte_counts + 0.5) / (byte_counts + 0.5).sum()
+    pairs, last = np.outer(share, share).ravel(), np.arange(1 << 16, dtype=np.uint32)
+    return sum(np.bincount((np.uint32(first << 16) | last) * np.uint32(2654435761) >> 16, pairs * share[first], BUCKETS)
+               for first in range(256))
+
+
+def declared_language(tag: Column) -> Column:
+    """The language of a tag such as "en", "EN" or "en-GB"; null for anything else."""
+    return F.lower(F.nullif(F.regexp_extract(tag, r"^\s*([A-Za-z]{2,3})(?:[-_].*|\s*)$", 1), F.lit("")))
+
+
 def learn_trigrams(labelled: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
-    """Log-probability of each trigram bucket per language from rows (text, language)."""
+    """Log-probability of each trigram bucket per language, and last in other text, from rows (text, language)."""
+    size = len(languages) * (BUCKETS + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(languages) * (BUCKETS + 1), dtype=np.int64)
+        totals = np.zeros(size + 256, dtype=np.int64)
         for batch in batches:
             code = np.array([languages.index(v) for v in batch.column(1).to_pylist()], dtype=np.int64)
-            for start, buckets, lengths in trigrams(batch.column(0)):
+            for start, buckets, lengths, joined in trigrams(batch.column(0)):
                 rows = np.repeat(code[start:start + len(lengths)], lengths)
-                totals += np.bincount(rows * (BUCKETS + 1) + buckets, minlength=len(totals))
+                totals[:size] += np.bincount(rows * (BUCKETS + 1) + buckets, minlength=size)
+                totals[size:] += np.bincount(np.frombuffer(joined, np.uint8), minlength=256)
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["cell", "n"])
 
     # At most one row per language and bucket reaches the driver.
     cells = (labelled.where(F.col("language").isin(*languages)).select("text", "language")
              .mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.full(len(languages) * (BUCKETS + 1), 0.5)
-    counts[cells["cell"].to_numpy(np.int64)] += cells["n"].to_numpy(float)
-    counts = counts.reshape(len(languages), BUCKETS + 1)
-    table = np.log(counts / counts[:, :-1].sum(axis=1, keepdims=True))
-    table[:, -1] = 0
-    return table.astype(np.float32)
+    counts = np.zeros(size + 256)
+    counts[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(float)
+    other, seen = random_trigrams(counts[size:]), counts[:size].reshape(len(languages), BUCKETS + 1)[:, :-1]
+    # A text must not vouch for itself: trigrams that hardly occur elsewhere count for nothing.
+    seen = np.maximum(seen - 2, 0)
+    shares = (1 - RANDOM_SHARE) * seen / np.maximum(seen.sum(axis=1, keepdims=True), 1) + RANDOM_SHARE * other
+    return np.pad(np.log(np.vstack([shares, other])), ((0, 0), (0, 1))).astype(np.float32)
 
 
 def with_likelihoods(df: DataFrame, table: np.ndarray, text: str, name: str) -> DataFrame:
-    """Add ``name``: log-likelihoods of the text per language, the best being 0; null without letters."""
+    """Add ``name``: log-likelihoods of the text per row of ``table``, the best being 0; null without letters."""
 
     @F.pandas_udf("array<double>")
     def likelihoods(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             found = []
-            for _, buckets, lengths in trigrams(pa.array(batch, pa.string())):
+            for _, buckets, lengths, _ in trigrams(pa.array(batch, pa.string())):
                 ends = np.concatenate(([0], np.cumsum(lengths)))
                 sums = [np.concatenate(([0.0], np.cumsum(row[buckets], dtype=np.float64)))[ends] for row in table]
                 per_row = np.diff(np.stack(sums, axis=1), axis=0) * TRIGRAM_WEIGHT
@@ -102,25 +124,32 @@ def chances(logs: Column) -> Column:
 
 
 def identify_language(df: DataFrame, text: str = "text", declared: str | None = None, host: str | None = None,
-                      suffix: str | None = None, languages: tuple[str, ...] = LANGUAGES,
+                      suffix: str | None = None, languages: tuple[str, ...] | None = None,
                       table: np.ndarray | None = None, least_confidence: float = 0.5) -> DataFrame:
     """Add ``language``, ``confidence`` and ``accepted`` to every row.
 
-    ``declared``, ``host`` and ``suffix`` name columns, or are absent. ``table`` holds the
-    trigram model of ``learn_trigrams``; without one it is learned from the declared
-    languages. A row without letters (null and empty texts too) has a null language,
-    confidence 0 and is not accepted; others are accepted from ``least_confidence``
-    on. A null or unknown declared language is no evidence; rows with a null host
+    ``declared``, ``host`` and ``suffix`` name columns, or are absent. ``languages`` are
+    codes such as "en"; without them, those that ``LEAST_DECLARED`` rows declare are
+    taken. ``table`` holds the trigram model of ``learn_trigrams``; without one it is
+    learned from the declared languages. A row without letters (null and empty texts
+    too), or that is more likely other text than in any of the languages, has a null
+    language, confidence 0 and is not accepted; others are accepted from
+    ``least_confidence`` on. A null or unknown declared language is no evidence; rows with a null host
     share their suffix's prior. Input columns are kept, except that one bearing a new
     column's name is replaced; repeated rows stay; an empty table gives an empty one.
     """
-    names = range(len(languages))
-    told = F.col(f"`{declared}`") if declared else F.lit(None).cast("string")
+    told = declared_language(F.col(f"`{declared}`")) if declared else F.lit(None).cast("string")
+    if languages is None:
+        found = df.select(told.alias("language")).where("language is not null").groupBy("language").count()
+        languages = tuple(sorted(row.language for row in found.where(F.col("count") >= LEAST_DECLARED).collect()))
+    classes = (*languages, None)
     if table is None:
         table = learn_trigrams(df.select(F.col(f"`{text}`").alias("text"), told.alias("language")), languages)
     trust = [F.when(told == lang, math.log(DECLARED_TRUST)).when(
         told.isin(*languages), math.log((1 - DECLARED_TRUST) / max(1, len(languages) - 1))).otherwise(0.0)
         for lang in languages]
+    # Other text bears any of the tags.
+    trust.append(F.when(told.isin(*languages), -math.log(max(1, len(languages)))).otherwise(0.0))
     marked = with_likelihoods(df, table, text, "_logs").withColumns({
         "_host": F.col(f"`{host}`").cast("string") if host else F.lit(None).cast("string"),
         "_suffix": F.coalesce(F.col(f"`{suffix}`").cast("string"), F.lit("")) if suffix else F.lit("")})
@@ -128,7 +157,8 @@ def identify_language(df: DataFrame, text: str = "text", declared: str | None =
         "_alone", chances(F.col("_evidence")))
 
     def summed(rows: DataFrame, keys: list[str], counts: str, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.array(*[F.coalesce(F.sum(F.get(counts, i)), F.lit(0.0)) for i in names])
+        return rows.groupBy(*keys).agg(F.array(*[F.coalesce(F.sum(F.get(counts, i)), F.lit(0.0))
+                                               for i in range(len(classes))])
                                        .alias(name))
 
     def smoothed(counts: Column, above: Column) -> Column:
@@ -140,7 +170,7 @@ def identify_language(df: DataFrame, text: str = "text", declared: str | None =
     hosts = stored(summed(own.where("_logs is not null"), ["_host", "_suffix"], "_alone", "_counts"))
     suffixes = stored(summed(hosts, ["_suffix"], "_counts", "_total"))
     overall = summed(suffixes, [], "_total", "n").first()["n"]
-    even = [(n + 1 / len(languages)) / (sum(overall) + 1) for n in overall]
+    even = [(n + 1 / len(classes)) / (sum(overall) + 1) for n in overall]
     levels = small_side(suffixes.select("_suffix", shares(smoothed(
         F.col("_total"), F.array(*[F.lit(x) for x in even]))).alias("_above")))
     counts = small_side(hosts.where("_host is not null"))
@@ -149,11 +179,12 @@ def identify_language(df: DataFrame, text: str = "text", declared: str | None =
     others = F.zip_with(F.coalesce("_counts", "_alone"), "_alone", lambda n, x: F.greatest(n - x, F.lit(0.0)))
     final = joined.withColumn("_chances", chances(F.zip_with(
         "_evidence", smoothed(others, F.col("_above")), lambda x, prior: x + F.log(prior))))
-    best = F.array_max("_chances")
+    likeliest = F.get(F.array(*[F.lit(x).cast("string") for x in classes]),
+                      (F.array_position("_chances", F.array_max("_chances")) - 1).cast("int"))
+    best = F.when(likeliest.isNotNull(), F.array_max("_chances"))
     kept = [c for c in df.columns if c not in ("language", "confidence", "accepted")]
     return final.select(
         *[F.col(f"`{c}`") for c in kept],
-        F.get(F.array(*[F.lit(x) for x in languages]), (F.array_position("_chances", best) - 1).cast("int"))
-        .alias("language"),
+        likeliest.alias("language"),
         F.coalesce(best, F.lit(0.0)).alias("confidence"),
         F.coalesce(best >= least_confidence, F.lit(False)).alias("accepted"))

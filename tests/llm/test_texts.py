@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamtally.llm import byte_bpe, exact_dedup, language_id, line_dedup, packing, quality, simhash, toxicity
 from streamtally.llm.components import connected_components
 from streamtally.llm.text_statistics import with_text_statistics
+from streamtally.sources.tables import read_table
 
 SPACES = r"[\x20\x09-\x0D]+"
 SCHEMA = "doc_id bigint, text string, lang string, source string, language string, id string, score int"
@@ -206,6 +207,31 @@ def test_language_evidence(spark, nothing):
     assert language_id.identify_language(nothing, declared="lang", host="source").count() == 0
 
 
+def test_languages_are_those_declared(spark):
+    sample = {"it": "il vecchio ponte sul fiume resta chiuso perché il comune ha trovato delle crepe nei piloni",
+              "en": "the old bridge over the river stays closed because the council found cracks in its piers"}
+    rows = [(i, " ".join(random.Random(i).choices(sample[lang[:2].lower()].split(), k=40)), lang)
+            for i, lang in enumerate(["it", "en", "IT", "en-GB"] * 10)]
+    frame = spark.createDataFrame([*rows, (100, sample["it"], None), (101, sample["en"], "xx")],
+                                  "doc_id long, text string, lang string")
+    found = {r.doc_id: (r.language, r.accepted) for r in language_id.identify_language(frame, declared="lang").collect()}
+    assert found == {i: (lang[:2].lower(), True) for i, _, lang in rows} | {100: ("it", True), 101: ("en", True)}
+
+
+def test_text_in_other_languages_is_rejected(spark, sf001):
+    # Made-up Italian, Polish and Russian paragraphs, and keys struck at random.
+    odd = ["Il vecchio ponte sul fiume è stato chiuso la settimana scorsa perché il comune ha trovato delle crepe in due "
+           "piloni. Gli abitanti devono ora guidare venti minuti in più per raggiungere l'ospedale e le scuole della valle.",
+           "Stary most nad rzeką został zamknięty w zeszłym tygodniu, ponieważ miasto znalazło pęknięcia w filarach.",
+           "Старый мост через реку был закрыт на прошлой неделе, потому что город нашёл трещины в двух опорах.",
+           "asdkjh qwelkj zxcmnb poiqwe lkjasd mnbzxc qpwoei alskdj zmxncb hgjfkd trueiw vbcnxm"]
+    known = read_table(spark, sf001, "documents").where(F.length("text") >= 40).select("text", "lang")
+    frame = known.unionByName(spark.createDataFrame([(t, lang) for t in odd for lang in (None, "es")], "text string, lang string"))
+    rows = language_id.identify_language(frame, declared="lang").collect()
+    assert [r for r in rows if r.text in odd and (r.language or r.accepted)] == []
+    assert sum(r.accepted and r.language == r.lang for r in rows) > 0.99 * (len(rows) - 2 * len(odd))
+
+
 def test_maximal_segments_against_definition():
     def by_definition(scores, a, b):
         spans = [(sum(scores[i:j]), i - j, i, j) for i in range(a, b) for j in range(i + 1, b + 1)]
