@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.storage import small_side, stored
 
 EDITS = 2
-# Shorter lines are left alone: a few edits would change their meaning.
+# Shorter lines only match equal ones: a few edits would change their meaning.
 LEAST_CHARS = 30
 # Lines whose pieces a task remembers to have sent; more begin a new memory.
 REMEMBERED = 200_000
@@ -183,13 +183,14 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", edits
     ``repeats`` lists the lines to drop in order: ``line_no`` from 0, and ``like_key`` and
     ``like_line``, the earliest place of an equal or close line. ``n_links`` counts the
     other lines within ``edits`` edits of the row's lines. Lines end at a newline; those
-    under ``least_chars`` characters, and null and empty texts, have no repeats. Rows
+    under ``least_chars`` characters repeat equal lines only. Blank lines, which part
+    paragraphs, and null and empty texts have no repeats. Rows
     with the same key count as one text each, but share a place in the order. An empty
     table gives an empty one; other columns are ignored.
     """
     rows = df.select(F.col(f"`{key}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     lines = (rows.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-             .where(F.length("text") >= least_chars).withColumn("line", F.xxhash64("text")))
+             .where(F.col("text").rlike(r"\S")).withColumn("line", F.xxhash64("text")))
     place = F.struct("id", "line_no")
     firsts = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")))
     links = close_lines(rows, lines, edits, least_chars)

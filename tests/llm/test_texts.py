@@ -193,6 +193,12 @@ def test_repeated_lines(docs, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_repeat_equal_ones(spark):
+    rows = [(1, "First\n\nAll rights reserved."), (2, "Second\n\nAll rights reserved."), (3, "All rights reserved!\nok\nok")]
+    cleaned = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in cleaned.collect()} == {rows[0], (2, "Second\n"), (3, "All rights reserved!\nok")}
+
+
 def test_language_evidence(spark, nothing):
     sample = {"en": "the ship was here and then the others went there with them", "de": "der und die nicht schön ist auch über das schiff"}
     rows = [(i, " ".join(random.Random(i).choices(sample[lang].split(), k=30)), lang, "h", None, None, 0)
