@@ -21,6 +21,17 @@ def test_template_text_is_deduced_from_the_site(spark):
     assert html_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_notices_on_some_pages_are_template_text(spark):
+    def story(i: int) -> str:
+        return f"<h2>Summary</h2><p>Story {i}" if i % 3 else f"<p>Story {i}"
+
+    rows = [(i, f"http://a.example/{i}", page(story(i)).replace(
+        "<section>", "<div>Our shop has moved</div><section>" if i % 2 else "<section>")) for i in range(24)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        i: f"Summary\n\nStory {i}" if i % 3 else f"Story {i}" for i in range(24)}
+
+
 def test_copies_of_an_article_keep_their_text(spark):
     head = "<head><meta charset='utf-8'></head><nav><ul><li>Home</ul></nav>"
     plain = f"{head}<div id='post-7'><div><p>Same story</div><section>told again</section></div>"
