@@ -1,7 +1,8 @@
 """Cleaning and packing of a text corpus, stage by stage.
 
 Each stage reads what its predecessor kept and returns the columns of ``documents``;
-the last returns the packed pieces.
+the last returns the packed pieces. Stages that judge rows name them by their place in
+the Parquet files, since a ``doc_id`` may be null or occur more than once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,12 @@ from streamtally.session import new_run_dir
 from streamtally.sources.tables import read_table
 
 
+def with_place(docs: DataFrame) -> DataFrame:
+    """Add ``place``: a name of the row in its Parquet file, in the order of ``doc_id``."""
+    return docs.withColumn("place", F.struct(
+        "doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is certain enough."""
     found = language_id.identify_language(docs, declared="lang", host="source")
@@ -23,8 +30,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def sound_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = quality.judge_quality(docs.select("doc_id", "text", "lang", "source"))
-    return docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    placed = with_place(docs)
+    judged = quality.judge_quality(placed.select("place", "text", "lang", "source"))
+    return placed.join(judged.where("kept").select("place"), "place", "left_semi").select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +44,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, most_bits=2)
-    stay = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(stay, "doc_id", "left_semi").select(docs.columns)
+    placed = with_place(docs)
+    groups = simhash.near_duplicates(placed, key="place", shingle_words=3, most_bits=2)
+    stay = groups.where("place = component_id").select("place")
+    return placed.join(stay, "place", "left_semi").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
