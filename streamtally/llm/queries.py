@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm import byte_bpe, exact_dedup, html_text, language_id, line_dedup, packing, quality, simhash, toxicity
+from streamtally.llm import (byte_bpe, exact_dedup, html_text, language_id, line_dedup, packing, quality, simhash, source_divergence,
+                            token_counts, toxicity)
 from streamtally.sources.tables import read_table
 
 
@@ -78,3 +79,16 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     found = html_text.extract_main_text(read_table(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every source, its distance from each other one of its language and the terms that mark it."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, most_tokens: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``most_tokens``."""
+    with open(vocabulary_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), file.read())
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > most_tokens).alias("over_limit"))
