@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import access_log as al
 from streamtally.operators import clicks as ck
+from streamtally.operators import reports
 from streamtally.operators import topics as tp
+from streamtally.operators import visits
 from streamtally.session import new_run_dir
 from streamtally.sinks import snapshots
 from streamtally.sources.tables import read_table
@@ -88,3 +90,23 @@ def total_referral_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def click_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: records, copies, clicks, non-course lines and rejects."""
     return ck.click_reconciliation(_records(spark, tables_dir))
+
+
+def client_visits(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each client's course clicks grouped into visits, cut at pauses of ``gap_seconds``."""
+    return visits.client_visits(_records(spark, tables_dir), gap_seconds)
+
+
+def day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each log day's click count was after each later day of arrivals."""
+    return reports.day_completeness(_records(spark, tables_dir))
+
+
+def daily_course_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, visitors, failures, referrals, rank and previous day of each course's day."""
+    return reports.daily_course_report(_records(spark, tables_dir))
+
+
+def search_term_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search terms that brought visitors to each course."""
+    return reports.search_term_clicks(_records(spark, tables_dir))

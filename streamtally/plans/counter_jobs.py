@@ -23,8 +23,7 @@ CELLS_TABLE = "cell_puts"
 # Default prefix of the scans: one log day.
 DEFAULT_PREFIX = "20260503"
 
-# Writer and batch under which a merge of the access log's counts is stored;
-# storing it under a fixed id makes re-running the same merge a no-op.
+# Writer under which merges of the access log's counts are stored.
 MERGE_WRITER = "access_log_merge"
 
 
@@ -60,6 +59,27 @@ def counter_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.compacted().select("counter", "row_key", "click_count", "batches")
 
 
+def counter_totals_after_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals read from a compacted store to which late and replayed batches came afterwards.
+
+    The batches with even ids are stored and compacted; then those with odd ids arrive, and
+    every batch that the input repeats is delivered again. Returns what each key had in the
+    snapshot, what came later, and the total that readers find.
+    """
+    increments = read_table(spark, tables_dir, INCREMENTS_TABLE)
+    store = CounterStore(spark, f"{new_run_dir(spark, 'counter_totals_after_compaction')}/counters")
+    early = F.col("batch_id") % 2 == 0
+    store.write_history(increments.where(early))
+    store.compact()
+    compacted = store.compacted().select("counter", "row_key", F.col("click_count").alias("compacted_count"))
+    replayed = increments.join(ops.replay_audit(increments).select(*ops.BATCH_KEY), ops.BATCH_KEY, "left_semi")
+    store.write_history(increments.where(~early))
+    store.write_history(replayed)
+    before = F.coalesce("compacted_count", F.lit(0)).cast("bigint")
+    return store.totals().join(compacted, ["counter", "row_key"], "left").select(
+        "counter", "row_key", before.alias("compacted_count"), (F.col("click_count") - before).alias("later_count"), "click_count")
+
+
 def counter_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counter batches that were delivered more than once."""
     return ops.replay_audit(read_table(spark, tables_dir, INCREMENTS_TABLE))
@@ -68,9 +88,10 @@ def counter_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counter_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Existing counter totals plus the access log's click counts."""
     store = _loaded_store(spark, tables_dir, "counter_merge")
-    new_counts = ck.both_counter_tables(read_table(spark, tables_dir, LOG_TABLE))
-    store.write_counters(new_counts.select("counter", "row_key", F.col("click_count").alias("delta")),
-                         MERGE_WRITER, 0)
+    # Stored once, since a merge reads the counts twice.
+    counts = f"{new_run_dir(spark, 'merged_counts')}/counts"
+    snapshots.publish(click_counters(spark, tables_dir), counts)
+    store.merge(snapshots.read_latest(spark, counts), MERGE_WRITER)
     return store.totals()
 
 

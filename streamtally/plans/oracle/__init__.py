@@ -12,7 +12,9 @@ from importlib import resources
 def check_sql() -> dict[str, str]:
     """Job name to DuckDB statement, for every statement in this folder."""
     out = {}
-    for item in resources.files(__name__).iterdir():
-        if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    folder = resources.files(__name__)
+    clicks = folder.joinpath("_clicks.sql").read_text(encoding="utf-8").rstrip()
+    for item in folder.iterdir():
+        if item.name.endswith(".sql") and not item.name.startswith("_"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8").replace("{clicks}", clicks)
     return dict(sorted(out.items()))

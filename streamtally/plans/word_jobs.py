@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamtally.operators import landed_files
 from streamtally.operators import words as wops
 from streamtally.sources.tables import read_table
 from streamtally.streaming.intake import event_bodies
@@ -40,3 +41,8 @@ def heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agent_event_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agent events as trimmed body text with their landing time."""
     return event_bodies(read_table(spark, tables_dir, EVENTS_TABLE))
+
+
+def repeated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier file's lines under another name."""
+    return landed_files.repeated_files(read_table(spark, tables_dir, LINES_TABLE))

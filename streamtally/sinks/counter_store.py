@@ -5,16 +5,16 @@ name. A batch's deltas overwrite exactly their own partition, so delivering the
 same batch again (a retried task, a restarted stream) leaves the totals
 unchanged; totals are sums over the partitions, read back with Spark.
 
-As batches accumulate, ``compact`` rolls the committed history up into one
-total per key, published as a snapshot together with the ranges of batches it
-covers for each writer. Readers add the deltas of all other batches to the
-snapshot, so totals read the same before and after a compaction, and a batch
-stored late, between compacted ones, still counts.
+As batches accumulate, ``compact`` adds the committed ones to the last snapshot of
+totals and publishes the result together with the list of all batches it covers.
+Readers add the deltas of every other batch to the snapshot, so totals read the same
+before and after a compaction, a batch stored late still counts, and one delivered
+again after its compaction does not. Folders of covered batches may be removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -22,6 +22,8 @@ from streamtally.operators import counters as ops
 from streamtally.sinks import files, snapshots
 
 COMPACTED = "_compacted"
+BATCH = ["counter", "writer", "batch_id"]
+COVERED_SCHEMA = "counter string, writer string, batch_id bigint"
 
 
 class CounterStore:
@@ -99,56 +101,65 @@ class CounterStore:
             out = out.unionByName(frame)
         return out
 
-    def _marks(self) -> DataFrame | None:
-        versions = snapshots.complete_versions(self.spark, f"{self.root}/{COMPACTED}", "marks")
-        if not versions:
-            return None
-        return versions[-1]
+    def merge(self, counts: DataFrame, writer: str) -> None:
+        """Add counts (counter, row_key, click_count) as one batch named after their content.
 
-    def totals(self) -> DataFrame:
-        """Current total of every (counter, row_key): compacted snapshot plus the other deltas.
-
-        The snapshot's marks (one row per writer and unbroken range of batch ids)
-        become a literal predicate on the partition columns, so the folders of
-        compacted batches are pruned before any file is opened.
+        Merging the same counts again changes nothing; other counts add up.
         """
-        deltas = self.all_deltas()
-        version = self._marks()
+        content = counts.agg(F.coalesce(F.bit_xor(F.xxhash64("counter", "row_key", "click_count")), F.lit(0)).alias("name"))
+        batch_id = content.first()["name"] & (2**63 - 1)
+        self.write_counters(counts.select("counter", "row_key", F.col("click_count").alias("delta")), writer, batch_id)
+
+    def _snapshot(self) -> str | None:
+        versions = snapshots.complete_versions(self.spark, f"{self.root}/{COMPACTED}", "totals")
+        return versions[-1] if versions else None
+
+    def _open_batches(self, version: str | None) -> DataFrame:
+        """Stored batches (counter, writer, batch_id) that the snapshot ``version`` does not cover."""
+        stored = self.all_deltas().select(*BATCH).distinct()
         if version is None:
-            return (deltas.groupBy("counter", "row_key")
-                    .agg(F.sum("delta").cast("bigint").alias("click_count")))
-        covered = F.lit(False)
-        for mark in self.spark.read.parquet(f"{version}/marks").collect():
-            covered = covered | ((F.col("writer") == mark["writer"]) & F.col("batch_id").between(
-                mark["first_batch_id"], mark["last_batch_id"]))
-        base = self.spark.read.parquet(f"{version}/totals").select("counter", "row_key", "click_count")
-        later = (deltas.where(~covered)
-                 .groupBy("counter", "row_key").agg(F.sum("delta").cast("bigint").alias("click_count")))
-        return ops.merge_totals(base, later)
+            return stored
+        covered = self.spark.read.schema(COVERED_SCHEMA).parquet(f"{version}/batches")
+        # Written as a comparison, from which Spark learns that it may skip the folders of covered batches.
+        return (stored.join(covered.withColumn("covered", F.lit(1)), BATCH, "left")
+                .where(F.coalesce("covered", F.lit(0)) == 0).drop("covered"))
+
+    def totals(self) -> DataFrame:
+        """Current total of every (counter, row_key): the last snapshot plus all batches it does not cover."""
+        version = self._snapshot()
+        deltas = self.all_deltas()
+        if version is not None:
+            deltas = deltas.join(self._open_batches(version), BATCH, "left_semi")
+        later = deltas.groupBy("counter", "row_key").agg(F.sum("delta").cast("bigint").alias("click_count"))
+        return later if version is None else ops.merge_totals(self.compacted(), later)
 
     def compact(self, committed: DataFrame | None = None) -> str:
-        """Roll committed batches up into one total per key and publish it as a snapshot.
+        """Add committed batches to the last snapshot and publish the new one. Returns its version.
 
         ``committed`` holds (writer, last_batch_id): only batches up to that id are
         rolled up (for a stream, the last batch its checkpoint has committed).
-        Without it, every stored batch counts as committed. Returns the version.
+        Without it, every stored batch counts as committed.
         """
-        deltas = self.all_deltas()
+        before = self._snapshot()
+        version = snapshots.next_version(self.spark, f"{self.root}/{COMPACTED}")
+        batches = self._open_batches(before)
         if committed is not None:
-            deltas = (deltas.join(committed.select("writer", "last_batch_id"), "writer")
-                      .where(F.col("batch_id") <= F.col("last_batch_id")).drop("last_batch_id"))
-        table = f"{self.root}/{COMPACTED}"
-        version = snapshots.next_version(self.spark, table)
-        (deltas.groupBy("counter", "row_key")
-         .agg(F.sum("delta").cast("bigint").alias("click_count"),
-              F.countDistinct("writer", "batch_id").alias("batches"))
-         .write.mode("errorifexists").parquet(f"{version}/totals"))
-        # Ids of an unbroken range all differ from their rank by the same number.
-        rank = F.row_number().over(Window.partitionBy("writer").orderBy("batch_id"))
-        (deltas.select("writer", "batch_id").distinct().withColumn("range", F.col("batch_id") - rank)
-         .groupBy("writer", "range")
-         .agg(F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id")).drop("range")
-         .write.mode("errorifexists").parquet(f"{version}/marks"))
+            batches = (batches.join(committed.select("writer", "last_batch_id"), "writer")
+                       .where(F.col("batch_id") <= F.col("last_batch_id")).select(*BATCH))
+        # The list is fixed first: a batch that lands meanwhile is neither on it nor in the totals.
+        batches.write.mode("errorifexists").parquet(f"{version}/new_batches")
+        batches = self.spark.read.schema(COVERED_SCHEMA).parquet(f"{version}/new_batches")
+        covered = batches if before is None else batches.union(
+            self.spark.read.schema(COVERED_SCHEMA).parquet(f"{before}/batches"))
+        covered.write.mode("errorifexists").parquet(f"{version}/batches")
+        totals = (self.all_deltas().join(batches, BATCH, "left_semi").groupBy("counter", "row_key")
+                  .agg(F.sum("delta").cast("bigint").alias("click_count"),
+                       F.countDistinct("writer", "batch_id").alias("batches")))
+        if before is not None:
+            totals = (totals.union(self.spark.read.parquet(f"{before}/totals").select(*totals.columns))
+                      .groupBy("counter", "row_key").agg(F.sum("click_count").alias("click_count"),
+                                                         F.sum("batches").alias("batches")))
+        totals.write.mode("errorifexists").parquet(f"{version}/totals")
         return version
 
     def committed_marks(self, checkpoint: str, writer: str) -> DataFrame:
@@ -163,7 +174,7 @@ class CounterStore:
 
     def compacted(self) -> DataFrame:
         """The newest compacted snapshot: (counter, row_key, click_count, batches)."""
-        version = self._marks()
+        version = self._snapshot()
         if version is None:
             raise FileNotFoundError(f"no compacted snapshot under {self.root}")
         return self.spark.read.parquet(f"{version}/totals")

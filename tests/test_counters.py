@@ -1,10 +1,12 @@
 """Counter stores: replay safety, lookups, prefix scans, compaction, merges and cells."""
 
+import shutil
+
 from pyspark.sql import functions as F
 
 from streamtally.operators import cells
 from streamtally.operators import counters as ops
-from streamtally.sinks.counter_store import CounterStore
+from streamtally.sinks.counter_store import COMPACTED, CounterStore
 
 SCHEMA = "writer string, batch_id long, counter string, row_key string, delta long"
 
@@ -162,3 +164,30 @@ def test_numeric_looking_writer_names_stay_exact(spark, scratch):
     assert totals_of(store.totals()) == {("a", "k"): 3}
     store.compact()
     assert totals_of(store.totals()) == {("a", "k"): 3}
+
+
+def test_compaction_builds_on_the_last_snapshot(spark, scratch):
+    store = CounterStore(spark, f"{scratch}/old")
+    store.write_history(increments(spark, [("w", 0, "a", "k", 5), ("w", 1, "a", "k", 7), ("v", 0, "b", "k", 1)]))
+    store.compact()
+    # The snapshot alone moves to a new place, as if a retention job had removed the compacted batches.
+    shutil.copytree(f"{scratch}/old/{COMPACTED}", f"{scratch}/new/{COMPACTED}")
+    store = CounterStore(spark, f"{scratch}/new")
+    assert totals_of(store.totals()) == {("a", "k"): 12, ("b", "k"): 1}
+    store.write_history(increments(spark, [("w", 1, "a", "k", 7), ("w", 2, "a", "k", 100)]))
+    for _ in range(2):
+        store.compact()
+        assert totals_of(store.totals()) == totals_of(store.compacted()) == {("a", "k"): 112, ("b", "k"): 1}
+    assert {r.row_key: r.batches for r in store.compacted().where("counter = 'a'").collect()} == {"k": 3}
+
+
+def test_merges_of_other_counts_add_up_and_repeats_do_not(spark, scratch):
+    store = CounterStore(spark, f"{scratch}/counters")
+    counts = "counter string, row_key string, click_count long"
+    first, second = (spark.createDataFrame([("a", "k", n)], counts) for n in (3, 4))
+    for batch in (first, first, second):
+        store.merge(batch, "merge")
+    store.compact()
+    for batch in (first, second):
+        store.merge(batch, "merge")
+    assert totals_of(store.totals()) == {("a", "k"): 7}
