@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 from streamtally.functions.text import decode_utf8
+from streamtally.operators import access_log as al
+from streamtally.operators import clicks as ck
 from streamtally.session import new_run_dir
+from streamtally.sinks import snapshots
 from streamtally.sources.files import AGENT_EVENT_SCHEMA, landed_text_lines
 from streamtally.sources.tables import read_table, stream_table, table_path
 from streamtally.sources.topics import ACCESS_LOG_TOPICS, RECORD_SCHEMA, archived_records
@@ -65,6 +69,51 @@ def click_stats_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_click_stats(spark, tables_dir).rejects()
 
 
+class _Stopped(Exception):
+    """Raised inside a micro-batch to stop the stream there."""
+
+
+def click_stream_restart_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both click counters after the stream was stopped between its two counter writes and restarted.
+
+    The log lands in two parts, cut at the median arrival of a referred click. The first part
+    is processed as usual. In the second, the first batch with a referred click is stopped
+    once its course counters are written; then the stream goes on from its checkpoint.
+    Returns every counter as it was while the stream stood still, and at the end.
+    """
+    run = new_run_dir(spark, "click_stream_restart")
+    log = read_table(spark, tables_dir, LOG_TABLE)
+    arrival = F.unix_micros("timestamp")
+    referred = al.click_keys(log).where(F.col("host") != "")
+    median = referred.agg(F.percentile_approx(arrival, 0.5)).first()[0]
+    # Without any referred click, any cut and any batch will do.
+    cut = median or log.agg(F.percentile_approx(arrival, 0.5)).first()[0] or 0
+    stats, stopped_at = ClickStats(spark, f"{run}/out"), []
+
+    def stop(batch_id: int, deltas: DataFrame) -> None:
+        if median is None or not deltas.where(F.col("counter") == ck.REFERRAL_COUNTER).isEmpty():
+            stopped_at.append(batch_id)
+            raise _Stopped(f"stopped in batch {batch_id}")
+
+    def process(between_writes=None) -> None:
+        records = archived_records(spark, f"{run}/landed/*", max_files_per_trigger=FILES_PER_BATCH)
+        _await(stats.start(records, f"{run}/checkpoint", interval=None, between_writes=between_writes))
+
+    log.where(arrival < cut).write.parquet(f"{run}/landed/1")
+    process()
+    log.where(arrival >= cut).write.parquet(f"{run}/landed/2")
+    try:
+        process(stop)
+    except StreamingQueryException:
+        if not stopped_at:
+            raise
+    snapshots.publish(stats.store.totals(), f"{run}/at_stop")
+    process()
+    before = snapshots.read_latest(spark, f"{run}/at_stop").withColumnRenamed("click_count", "at_stop")
+    return stats.store.totals().join(before, ["counter", "row_key"], "left").select(
+        "counter", "row_key", F.coalesce("at_stop", F.lit(0)).cast("bigint").alias("count_at_stop"), "click_count")
+
+
 def click_deltas_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Course counter increments the stream applied per 30-second arrival interval."""
     return run_click_stats(spark, tables_dir).course_increments()

@@ -3,7 +3,8 @@
 Each micro-batch (every 30 seconds by default):
 
 1. Redelivered copies are dropped by (topic, partition, offset), whenever they
-   arrive. A broker subscription repeats no offset and can skip this.
+   arrive, with ranges of seen offsets (``seen_offsets``). A broker subscription
+   repeats no offset and can skip this.
 2. Lines are parsed once and the parsed batch is persisted for the writes below.
 3. Rejects are written with their reason (or, in strict mode, fail the batch).
 4. Course clicks are counted per arrival interval, log day and course, and
@@ -18,6 +19,8 @@ old days' counters; no watermark ever drops a click by its log time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,7 @@ from streamtally.sinks.counter_store import CounterStore
 from streamtally.sources.topics import RECORD_KEY
 from streamtally.streaming import runner
 from streamtally.streaming.batches import overwrite_batch, read_batches
+from streamtally.streaming.seen_offsets import SeenOffsets
 
 DEFAULT_WRITER = "click_stats"
 
@@ -60,9 +64,13 @@ class ClickStats:
         self.writer = writer
         self.store = CounterStore(spark, f"{self.out_root}/counters")
         self.rejects_path = f"{self.out_root}/rejects"
+        self.seen = SeenOffsets(spark, f"{self.out_root}/seen_offsets")
 
-    def process_batch(self, batch: DataFrame, batch_id: int, strict: bool = False) -> None:
+    def process_batch(self, batch: DataFrame, batch_id: int, strict: bool = False, repeats: bool = False,
+                      between_writes: Callable[[int, DataFrame], None] | None = None) -> None:
         """Clean one micro-batch and write its rejects and counter increments."""
+        if repeats:
+            batch = self.seen.first_deliveries(batch, batch_id)
         classified = al.with_click_keys(al.classify(batch)).select(
             *RECORD_KEY, "timestamp", "line", "reject_reason", "course_id", "day", "host")
         classified.persist(StorageLevel.MEMORY_AND_DISK)
@@ -78,20 +86,30 @@ class ClickStats:
             overwrite_batch(rejects, self.rejects_path, batch_id, self.writer)
             keys = ck.with_batch_start(
                 classified.where(F.col("reject_reason").isNull() & (F.col("course_id") != 0)))
-            self.store.write_counters(ck.batch_counter_deltas(keys), self.writer, batch_id)
+            deltas = ck.batch_counter_deltas(keys)
+            if between_writes is None:
+                self.store.write_counters(deltas, self.writer, batch_id)
+            else:
+                self.store.write_counters(deltas.where(F.col("counter") == ck.COURSE_COUNTER), self.writer, batch_id)
+                between_writes(batch_id, deltas)
+                self.store.write_counters(deltas.where(F.col("counter") == ck.REFERRAL_COUNTER), self.writer, batch_id)
+            if repeats:
+                self.seen.add(classified, batch_id)
         finally:
             classified.unpersist()
 
     def start(self, records: DataFrame, checkpoint: str, interval: str | None = ck.CLICK_BATCH_INTERVAL,
-              strict: bool = False, repeats: bool = True) -> StreamingQuery:
+              strict: bool = False, repeats: bool = True,
+              between_writes: Callable[[int, DataFrame], None] | None = None) -> StreamingQuery:
         """Start the stream over ``records`` (broker or archived topic records).
 
-        Pass ``repeats=False`` for a broker subscription, which repeats no
-        offset, to keep no de-duplication state.
+        Pass ``repeats=False`` for a broker subscription, which repeats no offset, to keep no
+        ranges of seen offsets. ``between_writes`` is called with the batch id and its increments after the course
+        counters of a batch are written and before its referral counters are, so that a restart
+        from there can be rehearsed; without it one job writes both.
         """
-        deduped = drop_redeliveries(records, repeats)
-        writer = deduped.writeStream.foreachBatch(
-            lambda batch, batch_id: self.process_batch(batch, batch_id, strict))
+        writer = records.writeStream.foreachBatch(
+            lambda batch, batch_id: self.process_batch(batch, batch_id, strict, repeats, between_writes))
         return runner.start(writer, checkpoint, interval, name=None)
 
     def _deltas(self, counter: str, schema: str) -> DataFrame:

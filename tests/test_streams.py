@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import clicks as ck
 from streamtally.operators import words as wops
+from streamtally.plans import stream_jobs
 from streamtally.sources.tables import read_table, stream_files
 from streamtally.sources.topics import archived_records
 from streamtally.streaming import words as ws
 from streamtally.streaming.click_stats import ClickStats
+from streamtally.streaming.seen_offsets import BLOCK_OFFSETS, SeenOffsets
 
 
 def land(df, folder, pieces, order_col):
@@ -175,3 +177,33 @@ def test_click_counters_read_the_same_after_compaction(spark, sf0001, scratch):
 def table_path_of(tables_dir):
     from streamtally.sources.tables import table_path
     return table_path(tables_dir, "log_records")
+
+
+def test_seen_offsets_keep_first_deliveries_in_few_ranges(spark, scratch):
+    seen = SeenOffsets(spark, f"{scratch}/seen")
+
+    def deliver(batch_id, *offsets):
+        batch = spark.createDataFrame([("t", 0, o, f"v{o}") for o in offsets], "topic string, partition int, offset long, value string")
+        found = [r.offset for r in seen.first_deliveries(batch, batch_id).collect()]
+        seen.add(batch, batch_id)
+        return sorted(found), seen.ranges().count()
+
+    assert deliver(0, 5, 3, 3, 4) == ([3, 4, 5], 1)
+    assert deliver(1, 9, 4, 0, 9) == ([0, 9], 3)
+    # The same batch again, as after a failure, decides as before.
+    assert deliver(1, 9, 4, 0, 9) == ([0, 9], 3)
+    assert deliver(2, *range(9)) == ([1, 2, 6, 7, 8], 1)
+    # An unbroken log stays one range, however long it grows.
+    assert deliver(3, *range(10, 3000)) == (list(range(10, 3000)), 1)
+    assert deliver(4, 2999, BLOCK_OFFSETS, BLOCK_OFFSETS - 1) == ([BLOCK_OFFSETS - 1, BLOCK_OFFSETS], 3)
+
+
+def test_counters_are_exact_after_a_stop_between_their_writes(spark, sf0001):
+    log = read_table(spark, sf0001, "log_records")
+    found = stream_jobs.click_stream_restart_totals(spark, sf0001).cache()
+    assert rows(found, "counter", "row_key", "click_count") == rows(ck.both_counter_tables(log), "counter", "row_key", "click_count")
+    assert found.where("count_at_stop > click_count").count() == 0
+    sums = {r.counter: (r.a, r.b) for r in found.groupBy("counter").agg(F.sum("count_at_stop").alias("a"), F.sum("click_count").alias("b")).collect()}
+    # The stopped batch was the last: its course counters were written, its referral counters were not.
+    assert sums[ck.COURSE_COUNTER][0] == sums[ck.COURSE_COUNTER][1]
+    assert 0 < sums[ck.REFERRAL_COUNTER][0] < sums[ck.REFERRAL_COUNTER][1]
