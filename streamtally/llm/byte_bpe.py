@@ -177,12 +177,12 @@ def encode(df: DataFrame, merges: Merges, text: str = "text", ids: str = "token_
     """Replace column ``text`` by ``ids``, the text's token ids as an array of int.
 
     Each match of ``pattern`` is encoded by itself and special tokens are plain
-    text. Null and empty texts get an empty array; all other columns are kept, and
-    repeated rows stay repeated.
+    text. Null and empty texts get an empty array; all other columns are kept, but for
+    one that bears the new name, and repeated rows stay repeated.
     """
     words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(pattern), F.lit(0))
     # Positional names, so that any column may be called like the new one.
-    names = [c for c in df.columns if c != text]
+    names = [c for c in df.columns if c not in (text, ids)]
     narrow = df.select(words.alias("w"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)])
     schema = StructType([StructField("w", ArrayType(IntegerType())), *narrow.schema.fields[1:]])
 

@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.storage import small_side, stored
@@ -176,19 +176,14 @@ def close_lines(rows: DataFrame, lines: DataFrame, edits: int, least_chars: int)
     return near.select(F.col("a").alias("line"), F.col("b").alias("other")).union(near.select("b", "a"))
 
 
-def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS,
-                   least_chars: int = LEAST_CHARS) -> DataFrame:
-    """(key, repeats, n_links) for every row that has a repeated line.
+def row_name(key: str, text: str) -> Column:
+    """Names a row by its key and a hash of its text, since keys may be null or repeated."""
+    return F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("text"))
 
-    ``repeats`` lists the lines to drop in order: ``line_no`` from 0, and ``like_key`` and
-    ``like_line``, the earliest place of an equal or close line. ``n_links`` counts the
-    other lines within ``edits`` edits of the row's lines. Lines end at a newline; those
-    under ``least_chars`` characters repeat equal lines only. Blank lines, which part
-    paragraphs, and null and empty texts have no repeats. Rows
-    with the same key count as one text each, but share a place in the order. An empty
-    table gives an empty one; other columns are ignored.
-    """
-    rows = df.select(F.col(f"`{key}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+
+def repeats_by_row(df: DataFrame, key: str, text: str, edits: int, least_chars: int) -> DataFrame:
+    """(id, repeats, n_links) for every row that has a repeated line, named by ``row_name``."""
+    rows = df.select(row_name(key, text).alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     lines = (rows.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
              .where(F.col("text").rlike(r"\S")).withColumn("line", F.xxhash64("text")))
     place = F.struct("id", "line_no")
@@ -199,17 +194,48 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", edits
     known = stored(firsts.join(near, "line", "left").where("n > 1 or links is not null").select(
         "line", F.least("first", "theirs").alias("like"), F.coalesce("links", F.lit(0)).alias("links")))
     repeat = F.when(place != F.col("like"), F.struct(
-        "line_no", F.col("like")["id"].alias("like_key"), F.col("like")["line_no"].alias("like_line")))
+        "line_no", F.col("like")["id"]["key"].alias("like_key"), F.col("like")["line_no"].alias("like_line")))
     return lines.select("id", "line_no", "line").join(known, "line").groupBy("id").agg(
-        F.array_sort(F.collect_list(repeat)).alias("repeats"), F.sum("links").alias("n_links")
-    ).withColumnRenamed("id", key)
+        F.array_sort(F.collect_set(repeat)).alias("repeats"), F.sum("links").alias("n_links"))
+
 
+def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS,
+                   least_chars: int = LEAST_CHARS) -> DataFrame:
+    """(key, repeats, n_links) for every text that has a repeated line.
 
-def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    ``repeats`` lists the lines to drop in order: ``line_no`` from 0, and ``like_key`` and
+    ``like_line``, the earliest place of an equal or close line. ``n_links`` counts the
+    other lines within ``edits`` edits of the row's lines. Lines end at a newline; those
+    under ``least_chars`` characters repeat equal lines only. Blank lines, which part
+    paragraphs, and null and empty texts have no repeats. Different texts under one key, or
+    without a key, are told apart; rows equal in key and text are one. An empty table
+    gives an empty one; other columns are ignored.
+    """
+    found = repeats_by_row(df, key, text, edits, least_chars)
+    return found.select(F.col("id.key").alias(key), "repeats", "n_links")
+
+
+def rows_with_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS,
+                      least_chars: int = LEAST_CHARS) -> DataFrame:
+    """(row, repeats, n_links): every row of ``df`` as a struct, beside what ``repeated_lines`` finds in it (or null)."""
+    def name(struct: Column) -> Column:
+        return F.to_json(struct, {"ignoreNullFields": "false"}).alias("id")
+
+    found = repeats_by_row(df, key, text, edits, least_chars).select(name(F.col("id")), "repeats", "n_links")
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), name(row_name(key, text)))
+    return rows.join(found, "id", "left").drop("id")
+
+
+def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS,
+                        least_chars: int = LEAST_CHARS) -> DataFrame:
     """``df`` with the lines that ``repeated_lines`` lists taken out of its texts; all rows and columns stay."""
-    found = repeated_lines(df, key, text, **settings).where(F.size("repeats") > 0).select(
-        F.col(key).alias("_key"), F.transform("repeats", lambda r: r["line_no"]).alias("_gone"))
-    kept = F.array_join(F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    joined = df.join(found, F.col(f"`{key}`") == F.col("_key"), "left")
-    return joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(f"`{text}`")).otherwise(kept)).select(
-        *[F.col(f"`{c}`") for c in df.columns])
+    whole, gone = F.col("row")[text], F.transform("repeats", lambda r: r["line_no"])
+
+    def without(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    kept = F.transform(F.array(F.split(whole, "\n")), without)[0]
+    cleaned = F.when(F.coalesce(F.size("repeats"), F.lit(0)) == 0, whole).otherwise(kept)
+    return rows_with_repeats(df, key, text, edits, least_chars).select(
+        *[(cleaned if c == text else F.col("row")[c]).alias(c) for c in df.columns])

@@ -69,9 +69,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its lines that repeat an earlier line of the corpus up to two edits."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = line_dedup.repeated_lines(documents)
-    return documents.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeats"),
+    return line_dedup.rows_with_repeats(documents).select(
+        "row.doc_id", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeats"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), "repeats")
 
 

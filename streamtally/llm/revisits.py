@@ -58,7 +58,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     200 is a full response and 304 a revisit, and others are ignored. ``outcome`` is
     "resolved", "changed" (the latest earlier response has other validators) or "missing"
     (there is none). Only resolved revisits have ``refers_to``, merged headers and a body.
-    Captures of the same moment are ordered by record_id. A revisit without address or
+    Captures of the same moment are ordered by record_id. Repeated revisits stay repeated; a
+    full response delivered again counts once. A revisit without address or
     time is missing; other columns are ignored; an empty table gives an empty one.
     """
     heads = captures.where(F.col("status").isin(200, 304)).select(
@@ -81,5 +82,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     answers = judged.select(
         "record_id", "url", "captured_at", "outcome", F.when(resolved, F.col("origin")["record_id"]).alias("refers_to"),
         F.when(resolved, merged_headers(F.col("origin")["headers"], F.col("headers"))).alias("headers"))
-    bodies = captures.where("status = 200").select(F.col("record_id").alias("refers_to"), "body")
-    return answers.join(bodies, "refers_to", "left").select(*answers.columns, "body")
+    # Revisits without an answer get a key of their own, which spreads them over the tasks.
+    bodies = captures.where("status = 200").groupBy(F.col("record_id").alias("_body_of")).agg(F.min("body").alias("body"))
+    keyed = answers.withColumns({"_body_of": F.coalesce("refers_to", "record_id"), "_answered": F.col("refers_to").isNotNull()})
+    return keyed.join(bodies.withColumn("_answered", F.lit(True)), ["_body_of", "_answered"], "left").select(*answers.columns, "body")

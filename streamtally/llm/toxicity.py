@@ -25,8 +25,10 @@ from streamtally.llm.storage import small_side, stored
 STEMS = range(4, 11)
 # Prior weight in tokens and in documents.
 PRIOR_TOKENS, PRIOR_DOCUMENTS = 1000.0, 20.0
-# Least log-odds and least number of standard errors of a weight, and most weights kept.
-LEAST_WEIGHT, LEAST_Z, MOST_WEIGHTS = 1.5, 3.5, 20_000
+# Least log-odds and least number of standard errors of a weight.
+LEAST_WEIGHT, LEAST_Z = 1.5, 3.5
+# Labelled texts that the weights are learned from at most, which bounds how many there can be.
+LEARNED_ROWS = 500_000
 # Cost of a word without a weight.
 GAP_COST = 0.1
 # Labelled rows that the final one-variable logistic fit uses at most.
@@ -48,7 +50,7 @@ def log_odds(toxic: str, clean: str, all_toxic: float, all_clean: float, prior:
 
 
 def learn_weights(labelled: DataFrame) -> dict[str, tuple[float, float]]:
-    """(z, weight) by feature from rows (text, toxic); at most ``MOST_WEIGHTS``, the surest first."""
+    """(z, weight) of every feature that marks toxic texts for sure, from rows (text, toxic)."""
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
     rows = labelled.select(words.alias("words"), F.col("toxic").cast("int").alias("t"))
 
@@ -65,8 +67,7 @@ def learn_weights(labelled: DataFrame) -> dict[str, tuple[float, float]]:
     weight, _ = log_odds("yt", "yc", tokens[0] or 0, (tokens[1] or 0) + 1, PRIOR_TOKENS)
     by_documents, error = log_odds("dt", "dc", docs[0], docs[1] + 1, PRIOR_DOCUMENTS)
     sure = (table.where("dt >= 2").select("feature", weight.alias("weight"), (by_documents / error).alias("z"))
-            .where((F.col("weight") >= LEAST_WEIGHT) & (F.col("z") >= LEAST_Z))
-            .orderBy(F.desc("z"), "feature").limit(MOST_WEIGHTS))
+            .where((F.col("weight") >= LEAST_WEIGHT) & (F.col("z") >= LEAST_Z)))
     return {row.feature: (row.z, row.weight) for row in sure.collect()}
 
 
@@ -75,23 +76,26 @@ def maximal_segments(places: list[int], weights: list[float], gap_cost: float) -
 
     Places between those listed cost ``gap_cost`` each. A candidate keeps the running
     totals before and after it. A new one swallows earlier ones as long as one starts
-    lower and ends lower than it does (Ruzzo and Tompa's condition).
+    lower and ends lower than it does (Ruzzo and Tompa's condition). Each candidate also
+    keeps where the nearest earlier one that starts lower stands, so that the search
+    passes over those between.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, weight in zip(places, weights):
         total -= gap_cost * (place - last - 1)
         first, before, total, last = place, total, total + weight, place
+        at = len(found) - 1
         while True:
-            at = len(found) - 1
             while at >= 0 and found[at][2] >= before:
-                at -= 1
+                at = found[at][4]
             if at < 0 or found[at][3] >= total:
                 break
-            first, before = found[at][0], found[at][2]
+            first, _, before, _, lower = found[at]
             del found[at:]
-        found.append((first, place, before, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+            at = lower
+        found.append((first, place, before, total, at))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def with_passages(df: DataFrame, weights: dict[str, tuple[float, float]], text: str) -> DataFrame:
@@ -151,13 +155,14 @@ def score_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     ``score`` is the probability that the label is 1; ``passages`` lists the
     significant toxic passages by word number with their calibrated scores. Null and
     empty texts have none and get the lowest score. Labels that are null, or whose key
-    has no row, are ignored; without any toxic label every score is low. Other
+    has no row, are ignored; of different labels of one key, toxic counts. Without any toxic label every score is low. Other
     columns are ignored; an empty table gives an empty one.
     """
     rows = df.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"))
     known = small_side(labels.select(F.col(f"`{key}`").alias("id"), F.col(f"`{label}`").alias("toxic"))
-                       .where("toxic in (0, 1)").dropDuplicates(["id"]))
-    scanned = stored(with_passages(rows, learn_weights(rows.join(known, "id")), "text"))
+                       .where("toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic")))
+    taught = known.orderBy(F.xxhash64("id"), "id").limit(LEARNED_ROWS)
+    scanned = stored(with_passages(rows, learn_weights(rows.join(taught, "id")), "text"))
 
     best = F.coalesce(F.array_max(F.transform("passages", lambda p: p["score"])), F.lit(0.0))
     judged = stored(scanned.select("id", "n_tokens", "passages", best.alias("best")).join(known, "id"))

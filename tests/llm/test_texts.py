@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -193,6 +194,41 @@ def test_repeated_lines(docs, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_lines_of_rows_with_equal_or_no_keys_stay_apart(spark):
+    long = [prose(i, 9) for i in range(20, 26)]
+    rows = [(5, f"{long[0]}\n{long[1]}"), (5, f"{long[2]}\n{long[3]}\n{long[0]}"), (None, f"{long[4]}\n{long[4]}"), (7, long[5]),
+            (7, long[5]), (None, None)]
+    cleaned = [tuple(r) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    # The line that both texts under key 5 hold stays in one of them; which one depends on their hashes.
+    assert sorted(line for key, text in cleaned if key == 5 for line in text.split("\n")) == sorted(long[:4])
+    assert sorted(map(repr, (r for r in cleaned if r[0] != 5))) == sorted(map(repr, [(None, long[4]), (7, long[5]), (7, long[5]), (None, None)]))
+
+
+def test_all_repeats_and_links_by_brute_force(spark):
+    draw, texts = random.Random(11), []
+    stock = [prose(i, 8) for i in range(30, 38)]
+    for _ in range(40):
+        lines = []
+        for _ in range(draw.randint(1, 5)):
+            line = list(draw.choice(stock))
+            for _ in range(draw.choice([0, 0, 1, 2, 3])):
+                line[draw.randrange(len(line))] = draw.choice(["", "x", "yz"])
+            lines.append("".join(line))
+        texts.append(lines)
+    places = {}
+    for i, lines in enumerate(texts):
+        for n, line in enumerate(lines):
+            places.setdefault(line, (i, n))
+    near = {a: [b for b in places if a != b and edit_distance(a, b) <= 2] for a in places}
+    expected = {}
+    for i, lines in enumerate(texts):
+        likes = [min(places[x] for x in [line, *near[line]]) for line in lines]
+        expected[i] = ([(n, *like) for n, like in enumerate(likes) if like != (i, n)], sum(len(near[line]) for line in lines))
+    frame = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
+    found = {r.row.doc_id: ([tuple(x) for x in r.repeats or []], r.n_links or 0) for r in line_dedup.rows_with_repeats(frame).collect()}
+    assert found == expected
+
+
 def test_short_lines_repeat_equal_ones(spark):
     rows = [(1, "First\n\nAll rights reserved."), (2, "Second\n\nAll rights reserved."), (3, "All rights reserved!\nok\nok")]
     cleaned = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
@@ -254,6 +290,14 @@ def test_maximal_segments_against_definition():
         assert [(a, b, round(s, 6)) for a, b, s in found] == by_definition(scores, 0, len(scores))
 
 
+def test_segments_take_time_in_proportion():
+    places = list(range(0, 4_000_000, 20))
+    started = time.perf_counter()
+    # Every word is an island, and each starts lower than those before it.
+    assert len(toxicity.maximal_segments(places, [1.0] * len(places), 0.1)) == len(places)
+    assert time.perf_counter() - started < 20
+
+
 def test_toxicity_on_held_out_rows(spark, nothing):
     # Made-up texts: every third one has insults.
     rows = [(i, prose(i, 40) + (" you idiot and idiots you scum" if i % 3 == 0 else "")) for i in range(240)]

@@ -60,3 +60,6 @@ def test_revisits_take_the_latest_earlier_response(spark):
         6: ("missing", None, None), 7: ("missing", None, None)}
     assert found[2].headers == {"etag": 'W/"1"', "date": "b", "content-type": "text/html"}
     assert revisits.resolve_revisits(captures.limit(0)).count() == 0
+    # All captures delivered again: revisits double, but each has one answer.
+    twice = revisits.resolve_revisits(captures.union(captures))
+    assert {(r.record_id, r["count"]) for r in twice.groupBy("record_id").count().collect()} == {(i, 2) for i in found}
