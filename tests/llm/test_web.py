@@ -32,6 +32,13 @@ def test_notices_on_some_pages_are_template_text(spark):
         i: f"Summary\n\nStory {i}" if i % 3 else f"Story {i}" for i in range(24)}
 
 
+def test_quotes_in_tags_and_subjects_of_sections_drop_no_text(spark):
+    page = ("<article><p title=it's>One</p><p data-x='a>b' class = \"c>d\">Two's</p><section id=search>Three</section>"
+            "<div class='social-history'>Four</div><div class='comments'>no</div><div class='ad banner'>no</div></article>")
+    found = html_text.extract_main_text(spark.createDataFrame([(1, "http://a.example/", page)], "page_id long, url string, html string"))
+    assert found.first().text == "One\n\nTwo's\n\nThree\n\nFour"
+
+
 def test_copies_of_an_article_keep_their_text(spark):
     head = "<head><meta charset='utf-8'></head><nav><ul><li>Home</ul></nav>"
     plain = f"{head}<div id='post-7'><div><p>Same story</div><section>told again</section></div>"
