@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.llm.storage import stored
+from streamtally.llm.storage import small_side, stored
 
 # A term is a run of ASCII letters and characters beyond ASCII; only A to Z are lower-cased.
 TERM = rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -212,7 +212,8 @@ def source_divergence(df: DataFrame, text: str = "text", lang: str = "lang", sou
     sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("whole_total"))
     groups = documents.select("lang", "source").distinct().join(
         own.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-    languages = stored(groups.groupBy("lang").agg(F.count("*").alias("sources")).join(sizes, "lang", "left").select(
+    # Joined by broadcast while they are few, as a shuffle by language alone would leave all blocks of one in one task.
+    languages = small_side(groups.groupBy("lang").agg(F.count("*").alias("sources")).join(sizes, "lang", "left").select(
         "lang", F.coalesce("terms", F.lit(0)).alias("terms"), F.coalesce("whole_total", F.lit(0)).alias("whole_total"),
         F.ceil(F.greatest(F.coalesce("terms", F.lit(0)), F.lit(1)) / BLOCK_TERMS).alias("blocks"),
         F.ceil(F.col("sources") / BUNDLE_SOURCES).alias("bundles")))
