@@ -182,8 +182,9 @@ def word_count_to_database(spark: SparkSession, tables_dir: str, jdbc: dict | No
     read back from it; without them they go to a Parquet table.
     """
     run = new_run_dir(spark, "word_count_to_database")
-    _await(ws.start_interval_rows_append(_lines_stream(spark, tables_dir), "arrived", f"{run}/out",
-                                         f"{run}/checkpoint", trigger=None, jdbc=jdbc))
+    rows = ws.IntervalRows(spark, f"{run}/intervals", ws.table_writer(f"{run}/out", jdbc))
+    _await(ws.start_interval_rows_append(_lines_stream(spark, tables_dir), "arrived", rows, f"{run}/checkpoint", trigger=None))
+    rows.finish()
     if jdbc:
         return spark.read.jdbc(jdbc["url"], jdbc["table"], properties=dict(jdbc.get("properties") or {}))
     return read_batches(spark, f"{run}/out", "word string, wordcount bigint, batch_id bigint").select(

@@ -1,6 +1,7 @@
 """Stream laws: results do not depend on how the input is cut into batches, on
 restarts from the checkpoint, or on replayed batches."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -207,3 +208,19 @@ def test_counters_are_exact_after_a_stop_between_their_writes(spark, sf0001):
     # The stopped batch was the last: its course counters were written, its referral counters were not.
     assert sums[ck.COURSE_COUNTER][0] == sums[ck.COURSE_COUNTER][1]
     assert 0 < sums[ck.REFERRAL_COUNTER][0] < sums[ck.REFERRAL_COUNTER][1]
+
+
+def test_database_rows_do_not_depend_on_the_micro_batches(spark, scratch):
+    def line(second, text):
+        return dt.datetime(2026, 5, 1, 10, second // 60, second % 60, tzinfo=dt.timezone.utc), text
+
+    batches = [[line(1, "a b"), line(3, "a")], [line(4, "a"), line(6, "b")], [line(30, "c")], [line(2, "a late")], [line(31, "c")]]
+    table = ws.table_writer(f"{scratch}/table")
+    rows_of = ws.IntervalRows(spark, f"{scratch}/intervals", table, lateness_seconds=10)
+    for number, batch in enumerate(batches):
+        for _ in range(1 + (number == 2)):  # one batch runs twice, as after a failure
+            rows_of.add(spark.createDataFrame(batch, "arrived timestamp, value string"), number, "arrived")
+    rows_of.finish()
+    found = sorted((r.word, r.wordcount) for r in spark.read.parquet(f"{scratch}/table").collect())
+    # The line that landed after its interval had been written has rows of its own.
+    assert found == [("a", 1), ("a", 3), ("b", 1), ("b", 1), ("c", 2), ("late", 1)]
