@@ -3,7 +3,8 @@ cleaned clicks for publishing, and a console preview of any stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,33 +37,44 @@ def event_bodies(events: DataFrame) -> DataFrame:
     return events.select("landed", strip_control(decode_utf8(F.col("body"))).alias("text"))
 
 
-def landed_lines(whole_files: DataFrame, root: str) -> DataFrame:
-    """Lines of whole landed text files, with the file's path relative to ``root``
-    and the 1-based line number.
+def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """Stream the lines of text files landing anywhere under ``folder``, each with its file and split.
 
-    Each file arrives as one row (``wholetext``); it is split at line feeds only,
-    so carriage returns and other white space stay part of the line, and a final
-    line feed does not make an extra empty line.
+    Lines end at line feeds only, so carriage returns and other white space stay part of
+    the line, and a final line feed does not make an extra empty line. Each file is read once
+    (tracked in the checkpoint); files present before the start are read too.
     """
-    path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
-    relative = F.regexp_extract(path, "\\Q" + root.strip("/") + "\\E/(.*)$", 1)
-    text = F.col("value")
-    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
-    lines = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
-    return (whole_files.select(relative.alias("file_name"), F.posexplode(lines).alias("pos0", "value"))
-            .select("file_name", (F.col("pos0") + 1).cast("int").alias("line_no"), "value"))
+    return (spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", True)
+            .option("maxFilesPerTrigger", max_files_per_trigger).load(folder)
+            .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split")))
 
 
-def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """Stream the lines of text files landing anywhere under ``folder``.
+def numbered_lines(lines: DataFrame, root: str) -> DataFrame:
+    """(file_name, line_no, value) of a micro-batch of ``landed_file_stream``, numbered from 1 in each file.
 
-    Each file is read once (tracked in the checkpoint); files present before the
-    start are read too; at most ``max_files_per_trigger`` files per batch.
+    A large file is read in splits by several tasks. Within a split the rows come in order;
+    the lines of the splits before it are counted and added, so no file passes through one task.
+    ``lines`` must be persisted, with ``place`` from ``monotonically_increasing_id``.
     """
-    whole = (spark.readStream.format("text").option("wholetext", True)
-             .option("recursiveFileLookup", True)
-             .option("maxFilesPerTrigger", max_files_per_trigger).load(folder))
-    return landed_lines(whole, folder)
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count("*").alias("lines")).select(
+        "path", "split", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    relative = F.regexp_extract(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "\\Q" + root.strip("/") + "\\E/(.*)$", 1)
+    return lines.join(splits, ["path", "split"]).select(
+        relative.alias("file_name"), (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "value")
+
+
+def start_landed_lines(spark: SparkSession, folder: str, out_path: str, checkpoint: str, max_files_per_trigger: int = 100,
+                       trigger: str | None = None) -> StreamingQuery:
+    """Store the numbered lines of text files as they land in ``folder``."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.withColumn("place", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            overwrite_batch(numbered_lines(placed, folder), out_path, batch_id)
+        finally:
+            placed.unpersist()
+
+    return runner.start_per_batch(landed_file_stream(spark, folder, max_files_per_trigger), per_batch, checkpoint, trigger)
 
 
 def clean_click_messages(records: DataFrame) -> DataFrame:

@@ -146,13 +146,28 @@ def test_landed_lines_keep_carriage_returns(spark, scratch):
         fh.write("x y\r\n\n  z\t\n")
     with open(f"{folder}/b.txt", "w", encoding="utf-8", newline="") as fh:
         fh.write("last line without newline")
-    stream = intake.landed_file_stream(spark, folder, max_files_per_trigger=1)
-    intake.start_file_sink(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    intake.start_landed_lines(spark, folder, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1).awaitTermination()
     got = rows(spark.read.parquet(f"{scratch}/out"), "file_name", "line_no", "value")
     assert got == [("b.txt", 1, "last line without newline"), ("day/a.txt", 1, "x y\r"),
                    ("day/a.txt", 2, ""), ("day/a.txt", 3, "  z\t")]
 
 
+def test_lines_of_files_in_many_splits_are_numbered(spark, scratch):
+    from streamtally.streaming import intake
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    lines = {name: [f"{name} {'x' * (i % 7)}" if i % 5 else "" for i in range(size)] for name, size in (("a b+c%.txt", 300), ("d", 40))}
+    for name, content in lines.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(content) + "\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    intake.start_landed_lines(session, folder, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    found = rows(spark.read.parquet(f"{scratch}/out"), "file_name", "line_no", "value")
+    assert found == sorted((name, i, line) for name, content in lines.items() for i, line in enumerate(content, 1))
+
+
 def test_readers_of_unwritten_outputs_are_empty(spark, scratch):
     from streamtally.streaming import blacklist as bls
     stats = ClickStats(spark, f"{scratch}/never")
