@@ -4,8 +4,8 @@ A line's fields come from splitting at ',' with trailing empty fields dropped; a
 line with fewer than two fields is a reject. The name is field 2, matched
 exactly (no trimming, no case folding) against the blacklist.
 
-The blacklist is broadcast only after its size is checked; a larger list joins
-by shuffle, where adaptive execution splits a name that dominates the lines.
+Adaptive execution broadcasts the blacklist while it is small; a larger list joins
+by shuffle, where a name that dominates the lines is split.
 """
 
 from __future__ import annotations
