@@ -3,16 +3,17 @@
 A fingerprint has a bit set where more than half of the text's shingle hashes have
 it. Fingerprints that differ in at most ``most_bits`` bits differ in at most as many
 of their eight bytes, so the two share at least ``8 - most_bits`` bytes at the same
-positions. An inverted index over all sets of that many positional bytes therefore
-brings every such pair together. Lists for single bytes would each hold a 256th of
-the corpus; lists for whole sets stay short. Pairs that meet have their shared bytes
-counted, and those with enough are checked bit by bit.
+positions. An inverted index lists the fingerprints under sets of ``INDEXED_BYTES``
+positional bytes; lists for single bytes would each hold a 256th of the corpus. The
+lists that a pair shares are tallied: sharing fewer than the guaranteed number rules a
+pair out, and the others are checked bit by bit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from streamtally.llm.storage import stored
 HASH_SEED = 42
 # Shingle hashes whose bits are counted at once; bounds memory on very long texts.
 HASHES_AT_ONCE = 1 << 16
+# Positional bytes in one entry of the index. Smaller sets make longer lists, larger ones leave less to tally.
+INDEXED_BYTES = 5
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -60,22 +63,25 @@ def with_fingerprint(df: DataFrame, text: str, name: str, shingle_words: int) ->
     return df.withColumn(name, fingerprint(F.col(f"`{text}`")))
 
 
-def close_pairs(fingerprints: DataFrame, most_bits: int) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct fingerprints with at most ``most_bits`` differing bits.
+def sharing_pairs(fingerprints: DataFrame, least_shared: int) -> DataFrame:
+    """Pairs (a, b), a < b, of distinct fingerprints with ``least_shared`` or more equal bytes at the same positions.
 
     ``fingerprints`` has one row per distinct value in column ``fp``.
     """
-    masks = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(8), 8 - most_bits)]
+    indexed = min(INDEXED_BYTES, least_shared)
+    masks = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(8), indexed)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     postings = fingerprints.select("fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in signed]))
                                    .alias("place", "bytes"))
     left, right = postings.withColumnRenamed("fp", "a"), postings.withColumnRenamed("fp", "b")
-    differ = F.col("a").bitwiseXOR(F.col("b"))
-    shared = sum((F.when(differ.bitwiseAND(F.lit((0xFF << 8 * i) - ((1 << 64) if i == 7 else 0))) == 0, 1).otherwise(0)
-                  for i in range(8)), F.lit(0))
-    return (left.join(right, ["place", "bytes"]).where(F.col("a") < F.col("b"))
-            .where((shared >= 8 - most_bits) & (F.bit_count(differ) <= most_bits))
-            .select("a", "b").distinct())
+    lists = left.join(right, ["place", "bytes"]).where(F.col("a") < F.col("b")).groupBy("a", "b").count()
+    # A pair with n equal bytes stands together in as many lists as there are sets of them.
+    return lists.where(F.col("count") >= comb(least_shared, indexed)).select("a", "b")
+
+
+def close_pairs(fingerprints: DataFrame, most_bits: int) -> DataFrame:
+    """Pairs (a, b), a < b, of distinct fingerprints ``fp`` with at most ``most_bits`` differing bits."""
+    return sharing_pairs(fingerprints, 8 - most_bits).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,

@@ -147,6 +147,19 @@ def test_near_duplicates_match_all_pairs(spark, docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_shared_bytes_are_tallied(spark):
+    base = 0x0102030405060708
+    others = {5: base ^ 0xFFFFFF, 6: base ^ 0xFFFF, 7: base ^ 0xFF << 48}
+    rows = spark.createDataFrame([(fp,) for fp in (base, *others.values())], "fp bigint")
+
+    def partners(least_shared):
+        pairs = simhash.sharing_pairs(rows, least_shared).collect()
+        assert all(p.a < p.b for p in pairs) and len(set(pairs)) == len(pairs)
+        return {n for n, fp in others.items() if (min(base, fp), max(base, fp)) in set(pairs)}
+
+    assert [partners(n) for n in (5, 6, 7)] == [{5, 6, 7}, {6, 7}, {7}]
+
+
 def test_components_of_a_long_chain(spark):
     pairs = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (None, 3)], "a long, b long")
     assert {tuple(r) for r in connected_components(pairs).collect()} == {(i, 0) for i in range(41)} | {(90, 90), (100, 90)}
