@@ -202,9 +202,9 @@ def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_word_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 5-second batch, the words seen in it with their new running totals."""
     run = new_run_dir(spark, "running_word_count_updates")
-    _await(ws.start_interval_counts(_lines_stream(spark, tables_dir), "arrived", f"{run}/out",
-                                    f"{run}/checkpoint", trigger=None))
-    return ws.read_running_updates(spark, f"{run}/out")
+    updates = ws.RunningUpdates(spark, f"{run}/out")
+    _await(ws.start_running_updates(_lines_stream(spark, tables_dir), "arrived", updates, f"{run}/checkpoint", trigger=None))
+    return updates.read()
 
 
 def sql_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

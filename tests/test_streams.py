@@ -90,11 +90,16 @@ def test_word_streams_match_batch_and_survive_restart(spark, sf0001, scratch):
         stream = stream_files(spark, f"{landing}/*", lines.schema, max_files_per_trigger=1)
         ws.start_interval_counts(stream, "arrived", f"{scratch}/intervals", f"{scratch}/ck_int",
                                  trigger=None).awaitTermination()
+        # Pieces land newest first, so each one raises totals that earlier batches have written.
+        updates = ws.RunningUpdates(spark, f"{scratch}/updates", snapshot_every=2)
+        stream = stream_files(spark, f"{landing}/*", lines.schema, max_files_per_trigger=1)
+        ws.start_running_updates(stream, "arrived", updates, f"{scratch}/ck_updates", trigger=None).awaitTermination()
     expected = rows(wops.word_counts(lines), "word", "count")
     assert rows(ws.read_running_totals(spark, f"{scratch}/totals"), "word", "count") == expected
     assert rows(ws.read_interval_counts(spark, f"{scratch}/intervals"), "batch_start", "word", "count") == \
         rows(wops.interval_word_counts(lines, "arrived"), "batch_start", "word", "count")
-    updates = ws.read_running_updates(spark, f"{scratch}/intervals")
+    assert rows(updates.totals(3), "word", "total") == expected
+    updates = updates.read()
     last = updates.groupBy("word").agg(F.max_by("count", "batch_start").alias("count"))
     assert rows(last, "word", "count") == expected
     in_order = Window.partitionBy("word").orderBy("batch_start")
@@ -103,6 +108,26 @@ def test_word_streams_match_batch_and_survive_restart(spark, sf0001, scratch):
         "batch_start", "word", "count")
 
 
+def test_running_updates_hold_only_changed_words_and_repeat_harmlessly(spark, scratch):
+    def batch(*lines):
+        return spark.createDataFrame([(f"2026-05-01 00:00:{second:02d}", text) for second, text in lines],
+                                     "arrived string, value string").withColumn("arrived", F.col("arrived").cast("timestamp"))
+
+    def written(batch_id):
+        stored = spark.read.parquet(f"{scratch}/updates/updates/batch_id={batch_id}")
+        return sorted((r.batch_start.second, r.word, r["count"]) for r in stored.collect())
+
+    updates = ws.RunningUpdates(spark, f"{scratch}/updates", snapshot_every=2)
+    batches = [batch((1, "a b"), (6, "a")), batch((7, "a c"), (12, "b")), batch(), batch((11, "c"), (2, "b"))]
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        updates.add(batches[batch_id], batch_id, "arrived")
+    assert written(0) == [(0, "a", 1), (0, "b", 1), (5, "a", 2)]
+    assert written(1) == [(5, "a", 3), (5, "c", 1), (10, "b", 2)]
+    assert written(3) == [(0, "b", 2), (10, "b", 3), (10, "c", 2)]
+    assert sorted((r.batch_start.second, r.word, r["count"]) for r in updates.read().collect()) == [
+        (0, "a", 1), (0, "b", 2), (5, "a", 3), (5, "c", 1), (10, "b", 3), (10, "c", 2)]
+
+
 def test_topic_intake_each_record_once_across_restarts(spark, sf0001, scratch):
     from streamtally.streaming import intake
     log = read_table(spark, sf0001, "log_records")
