@@ -71,6 +71,24 @@ def declared_language(tag: Column) -> Column:
     return F.lower(F.nullif(F.regexp_extract(tag, r"^\s*([A-Za-z]{2,3})(?:[-_].*|\s*)$", 1), F.lit("")))
 
 
+def page_evidence(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
+    """Add what a web page tells of its language: ``text``, ``declared``, ``host`` and address ``suffix``.
+
+    ``text`` is the page without markup, scripts, styles and character references;
+    ``declared`` is the ``lang`` attribute of its root, ``suffix`` the last label of the
+    host's name. What a page lacks is null.
+    """
+    def first(column: str, pattern: str) -> Column:
+        return F.nullif(F.regexp_extract(F.col(f"`{column}`"), pattern, 1), F.lit(""))
+
+    host = F.lower(first(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"))
+    markup = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|<[^>]*>|&#?\w+;"
+    return pages.withColumns({
+        "text": F.regexp_replace(F.col(f"`{page}`"), markup, " "), "host": host,
+        "declared": first(page, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([\w-]+)"""),
+        "suffix": F.nullif(F.regexp_extract(host, r"\.([a-z][a-z0-9-]*)\.?$", 1), F.lit(""))})
+
+
 def learn_trigrams(labelled: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     """Log-probability of each trigram bucket per language, and last in other text, from rows (text, language)."""
     size = len(languages) * (BUCKETS + 1)

@@ -61,9 +61,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language of every document, with its source as the host."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
-    return language_id.identify_language(documents, declared="lang", host="source").drop("text")
+    """Language of every document and every web page, by one model.
+
+    Documents have no address: their source is taken as the host, and they share one suffix.
+    """
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id", F.lit(None).cast("long").alias("page_id"), "text", F.col("lang").alias("declared"),
+        F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"))
+    pages = language_id.page_evidence(read_table(spark, tables_dir, "pages")).select(
+        F.lit(None).cast("long").alias("doc_id"), "page_id", "text", "declared", "host", "suffix")
+    return language_id.identify_language(
+        documents.unionByName(pages), declared="declared", host="host", suffix="suffix").drop("text")
 
 
 def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

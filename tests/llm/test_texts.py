@@ -262,6 +262,38 @@ def test_language_evidence(spark, nothing):
     assert language_id.identify_language(nothing, declared="lang", host="source").count() == 0
 
 
+def test_each_source_of_evidence_decides_where_the_others_are_silent(spark):
+    sample = {"en": "the old bridge over the river stays closed because the council found cracks in its piers",
+              "de": "die alte brücke über den fluss bleibt gesperrt weil die stadt risse in ihren pfeilern fand"}
+    page = '<!DOCTYPE html><html class="x" lang="{}"><style>p {{}}</style><!-- > --><p>{}&nbsp;<script>the("</p>")</script>'
+    texts = {lang: [" ".join(random.Random(i).choices(words.split(), k=40)) for i in range(60 if lang == "en" else 30)] for lang, words in sample.items()}
+    rows = [(f"https://{host}/{i}", page.format(lang, text)) for lang, host in (("en", "www.site.example"), ("de", "seite.test:80"))
+            for i, text in enumerate(texts[lang])]
+    # A text of one letter speaks for no language.
+    odd = {"text": ("https://new.invalid/", page.format("", texts["de"][0])), "declared": ("https://new.invalid/", page.format("DE-at", "a")),
+           "host": ("http://me@SEITE.test?x", "<p>a"), "suffix": ("https://other.test/", "a"), "none": ("no address", None), "null": (None, "a")}
+    frame = spark.createDataFrame([*rows, *odd.values()], "url string, html string")
+    evidence = language_id.page_evidence(frame)
+    told = {(r.url, r.html): r for r in evidence.collect()}
+    assert [(told[odd[k]].declared, told[odd[k]].host, told[odd[k]].suffix) for k in ("declared", "host", "none")] == [
+        ("DE-at", "new.invalid", "invalid"), (None, "seite.test", "test"), (None, None, None)]
+    assert told[rows[0]].text.split() == texts["en"][0].split()
+
+    def german(**columns):
+        found = language_id.identify_language(evidence, languages=("de", "en"), table=table, **columns).collect()
+        chosen = {(r.url, r.html): r.language for r in found}
+        return {k for k, row in odd.items() if chosen[row] == "de"}
+
+    table = language_id.learn_trigrams(evidence.selectExpr("text", "lower(substr(declared, 1, 2)) language"), ("de", "en"))
+    every = {"declared": "declared", "host": "host", "suffix": "suffix"}
+    assert german(**every) == {"text", "declared", "host", "suffix"}
+    for kind in every:
+        fewer = german(**{k: column for k, column in every.items() if k != kind})
+        # A host without prior of its own still has its suffix's.
+        assert fewer == {"text", "declared", "host", "suffix"} - ({kind} if kind != "host" else set())
+    assert german(declared="declared") == {"text", "declared"}
+
+
 def test_languages_are_those_declared(spark):
     sample = {"it": "il vecchio ponte sul fiume resta chiuso perché il comune ha trovato delle crepe nei piloni",
               "en": "the old bridge over the river stays closed because the council found cracks in its piers"}
