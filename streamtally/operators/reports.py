@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators import access_log as al
@@ -51,6 +51,37 @@ def daily_course_report(records: DataFrame) -> DataFrame:
         F.when(day_before, F.lag("clicks").over(course)).otherwise(0).alias("previous_clicks"))
 
 
+def course_click_alerts(records: DataFrame, factor: float = 3, floor: int = 5) -> DataFrame:
+    """Days on which a course's clicks left the range of its own seven days before.
+
+    ``usual`` is the median of those days and ``spread`` the median distance from it; a day
+    stands out if its clicks differ from ``usual`` by ``floor`` or more and by more than
+    ``factor`` times ``spread``. Days without a click count as 0, from the first day with a
+    click on any course to the last. One row per course holds its days, so their number,
+    and not that of the clicks, bounds its size.
+    """
+    days = al.click_keys(records).groupBy("course_id", F.unix_date(F.to_date("day", "yyyyMMdd")).alias("date")).agg(
+        F.count("*").alias("clicks"))
+    courses = days.groupBy("course_id").agg(F.map_from_entries(F.collect_list(F.struct("date", "clicks"))).alias("by_day"))
+    period = days.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("last - first >= 7")
+
+    def middle(values: Column) -> Column:
+        return F.get(F.array_sort(values), 3)
+
+    def clicks_on(date: Column) -> Column:
+        return F.coalesce(F.col("by_day")[date], F.lit(0))
+
+    judged = (courses.join(F.broadcast(period), F.lit(True))
+              .withColumn("date", F.explode(F.sequence(F.col("first") + 7, F.col("last"))))
+              .select("course_id", "date", clicks_on(F.col("date")).alias("clicks"),
+                      F.transform(F.sequence(F.col("date") - 7, F.col("date") - 1), clicks_on).alias("week"))
+              .withColumn("usual", middle(F.col("week")))
+              .withColumn("spread", middle(F.transform("week", lambda clicks: F.abs(clicks - F.col("usual"))))))
+    change = F.abs(F.col("clicks") - F.col("usual"))
+    return judged.where((change >= floor) & (change > factor * F.col("spread"))).select(
+        F.date_format(F.date_from_unix_date("date"), "yyyyMMdd").alias("day"), "course_id", "clicks", "usual", "spread")
+
+
 def search_term_clicks(records: DataFrame, names: Sequence[str] = SEARCH_NAMES) -> DataFrame:
     """Clicks and referring hosts per course and search term, terms kept as they stand in the referer.
 

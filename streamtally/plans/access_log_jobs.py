@@ -110,3 +110,8 @@ def daily_course_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_term_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search terms that brought visitors to each course."""
     return reports.search_term_clicks(_records(spark, tables_dir))
+
+
+def course_click_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a course's clicks jumped or collapsed against its own past week."""
+    return reports.course_click_alerts(_records(spark, tables_dir))

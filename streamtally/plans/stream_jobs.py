@@ -26,6 +26,7 @@ from streamtally.streaming import intake
 from streamtally.streaming import words as ws
 from streamtally.streaming.batches import read_batches
 from streamtally.streaming.click_stats import ClickStats
+from streamtally.streaming.trending import TrendingCourses
 
 # Files taken into one micro-batch when a job drains an archive: a large archive
 # is consumed as a sequence of bounded batches, never as one giant batch.
@@ -69,6 +70,15 @@ def click_stats_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_click_stats(spark, tables_dir).rejects()
 
 
+def trending_courses(spark: SparkSession, tables_dir: str, topics: str = ACCESS_LOG_TOPICS) -> DataFrame:
+    """Boards of the courses clicked most in the hour before, one every five minutes."""
+    run = new_run_dir(spark, "trending_courses")
+    trending = TrendingCourses(spark, f"{run}/out")
+    records = archived_records(spark, table_path(tables_dir, LOG_TABLE), topics, max_files_per_trigger=FILES_PER_BATCH)
+    _await(trending.start(records, f"{run}/checkpoint", interval=None))
+    return trending.boards()
+
+
 class _Stopped(Exception):
     """Raised inside a micro-batch to stop the stream there."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.operators import landed_files
+from streamtally.operators import collectors, landed_files
 from streamtally.operators import words as wops
 from streamtally.sources.tables import read_table
 from streamtally.streaming.intake import event_bodies
@@ -46,3 +46,8 @@ def agent_event_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files that repeat an earlier file's lines under another name."""
     return landed_files.repeated_files(read_table(spark, tables_dir, LINES_TABLE))
+
+
+def collector_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of each log collector, and how many others reported meanwhile."""
+    return collectors.collector_outages(read_table(spark, tables_dir, EVENTS_TABLE))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from streamtally.operators import landed_files, reports, visits
+from streamtally.operators import collectors, landed_files, reports, visits
 
 UTC = dt.timezone.utc
 
@@ -73,3 +73,35 @@ def test_repeated_files_hold_the_same_lines_equally_often(spark):
     found = {tuple(r) for r in landed_files.repeated_files(
         spark.createDataFrame(rows[::-1], "line_id long, file_name string, line_no int, value string")).collect()}
     assert found == {("a", "b", 2), ("c", "b", 2), ("also", "empty", 1)}
+
+
+def test_alerts_on_jumps_and_on_days_without_clicks(spark):
+    per_day = {1: [6] * 7 + [6, 11, 0], 2: [0] * 7 + [4, 5, 0], 3: [2, 9, 2, 9, 2, 9, 2] + [23, 24, 9]}
+    log = records(spark, [click(f"2026-04-{21 + day} 10:00:00", ip=f"{n}", course=course)
+                          for course, days in per_day.items() for day, clicks in enumerate(days) for n in range(clicks)])
+    found = {tuple(r) for r in reports.course_click_alerts(log).collect()}
+    # Course 3 usually has 2 clicks, and half of its days differ from that by 0; later its days spread by 7.
+    assert found == {("20260429", 1, 11, 6, 0), ("20260430", 1, 0, 6, 0), ("20260429", 2, 5, 0, 0), ("20260428", 3, 23, 2, 0)}
+    assert reports.course_click_alerts(log.limit(0)).count() == 0
+
+
+def test_outages_tell_broken_collectors_from_quiet_sites(spark):
+    minutes = {"a": [0, 5, 30, 60], "b": [0, 10, 19, 29, 31, 39, 48, 57, 66, 75], "late": [12], "far": [0, 99_999_999]}
+    events = [({"host": host, "timestamp": str(60_000 * m)},) for host, times in minutes.items() for m in times]
+    events += [({"host": "a", "timestamp": value},) for value in ("600000 ", "", "-1", "123456789012345", "600000\n")]
+    events += [({"Host": "a", "timestamp": "600000"},), ({"host": None, "timestamp": "600000"},), ({},), (None,)]
+    frame = spark.createDataFrame(events * 2, "headers map<string,string>")
+
+    def minute(time):
+        return time and round(time.replace(tzinfo=UTC).timestamp() / 60)
+
+    found = {(r.host, minute(r.silent_from), minute(r.silent_to), r.others) for r in collectors.collector_outages(frame).collect()}
+    times = {host: sorted(set(t)) for host, t in minutes.items()}
+    expected = set()
+    for host, own in times.items():
+        for since, until in zip(own, [*own[1:], None]):
+            if (99_999_999 if until is None else until) - since >= 10:
+                others = sum(any(since < t and (until is None or t < until) for t in seen) for name, seen in times.items() if name != host)
+                expected.add((host, since, until, others))
+    assert found == expected and ("a", 5, 30, 2) in found
+    assert collectors.collector_outages(frame.limit(0)).count() == 0

@@ -13,6 +13,7 @@ from streamtally.operators import words as wops
 from streamtally.plans import stream_jobs
 from streamtally.sources.tables import read_table, stream_files
 from streamtally.sources.topics import archived_records
+from streamtally.streaming import trending
 from streamtally.streaming import words as ws
 from streamtally.streaming.click_stats import ClickStats
 from streamtally.streaming.seen_offsets import BLOCK_OFFSETS, SeenOffsets
@@ -128,6 +129,26 @@ def test_running_updates_hold_only_changed_words_and_repeat_harmlessly(spark, sc
         (0, "a", 1), (0, "b", 2), (5, "a", 3), (5, "c", 1), (10, "b", 3), (10, "c", 2)]
 
 
+def test_boards_renew_while_the_stream_runs_and_do_not_depend_on_its_batches(spark, sf0001, scratch):
+    log = read_table(spark, sf0001, "log_records")
+    land(log, f"{scratch}/staged", 3, F.desc("timestamp"))
+    os.makedirs(f"{scratch}/landing")
+    whole, parts = trending.TrendingCourses(spark, f"{scratch}/whole"), trending.TrendingCourses(spark, f"{scratch}/parts")
+    whole.add(log, 0)
+    seen = []
+    for phase in ([1], [2, 3]):
+        for piece in phase:
+            os.rename(f"{scratch}/staged/part-{piece:03d}", f"{scratch}/landing/part-{piece:03d}")
+        records = archived_records(spark, f"{scratch}/landing/*", max_files_per_trigger=1)
+        parts.start(records, f"{scratch}/checkpoint", interval=None).awaitTermination()
+        seen.append(parts.boards().count())
+    columns = ("board_time", "place", "course_id", "clicks")
+    assert rows(parts.boards(), *columns) == rows(whole.boards(), *columns)
+    assert 0 < seen[0] < seen[1]
+    whole.add(log, 1)
+    assert rows(parts.boards(), *columns) == rows(whole.boards(), *columns)
+
+
 def test_topic_intake_each_record_once_across_restarts(spark, sf0001, scratch):
     from streamtally.streaming import intake
     log = read_table(spark, sf0001, "log_records")
