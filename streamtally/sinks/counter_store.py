@@ -71,9 +71,10 @@ class CounterStore:
 
         Rows repeated by replayed deliveries are stored once.
         """
-        # A rebalance brings a batch's rows together in few files, and splits large ones.
-        history = ops.distinct_deltas(increments).hint("rebalance", "counter", "writer", "batch_id")
-        self._write(history, self.root)
+        # Batches are small but many, and creating their folders takes the time: a stated number of
+        # tasks keeps adaptive execution from leaving them all to one or two.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._write(ops.distinct_deltas(increments).repartition(tasks, "counter", "writer", "batch_id"), self.root)
 
     def deltas(self, counter: str) -> DataFrame:
         """All stored deltas of one counter, with their writer and batch id.
