@@ -1,19 +1,26 @@
-"""Counter tables kept as per-batch delta partitions.
+"""Counter tables kept as per-batch deltas.
 
 Layout: ``<root>/counter=<name>/writer=<w>/batch_id=<n>/``, one table per counter
 name. A batch's deltas overwrite exactly their own partition, so delivering the
 same batch again (a retried task, a restarted stream) leaves the totals
 unchanged; totals are sums over the partitions, read back with Spark.
 
+A history of many batches is stored as one load, ``<root>/_history/v=<n>/counter=<name>/``,
+whose rows name their writer and batch, so files grow with the rows and not with the
+number of batches. Of a batch that was stored several times, the last delivery counts.
+
 As batches accumulate, ``compact`` adds the committed ones to the last snapshot of
 totals and publishes the result together with the list of all batches it covers.
 Readers add the deltas of every other batch to the snapshot, so totals read the same
 before and after a compaction, a batch stored late still counts, and one delivered
-again after its compaction does not. Folders of covered batches may be removed.
+again after its compaction does not. Folders and loads that hold only covered batches
+may be removed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -22,8 +29,11 @@ from streamtally.operators import counters as ops
 from streamtally.sinks import files, snapshots
 
 COMPACTED = "_compacted"
+HISTORY = "_history"
 BATCH = ["counter", "writer", "batch_id"]
 COVERED_SCHEMA = "counter string, writer string, batch_id bigint"
+# ``stored`` numbers the writes: of two deliveries of a batch, the later has the higher one.
+STORED_SCHEMA = "counter string, writer string, batch_id bigint, row_key string, delta bigint, stored bigint"
 
 
 class CounterStore:
@@ -42,20 +52,19 @@ class CounterStore:
         return [n.split("=", 1)[1] for n in files.child_names(self.spark, self.root)
                 if n.startswith("counter=")]
 
-    @staticmethod
-    def _write(df: DataFrame, root: str) -> None:
+    def _write(self, df: DataFrame, writer: str, batch_id: int) -> None:
+        number = snapshots.version_of(snapshots.next_version(self.spark, f"{self.root}/{HISTORY}"))
+        named = df.withColumns({"writer": F.lit(writer), "batch_id": F.lit(batch_id).cast("bigint"), "stored": F.lit(number)})
         # The rows come spread by their keys; one batch is written as it lies.
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("counter", "writer", "batch_id").parquet(root))
+        (named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("counter", "writer", "batch_id").parquet(self.root))
 
     def write_batch(self, deltas: DataFrame, counter: str, writer: str, batch_id: int) -> None:
         """Store one batch's deltas (``row_key``, ``delta`` and any attributes) for a counter.
 
         Replaces that batch's partition only, so a replay rewrites the same rows.
         """
-        df = (deltas.withColumn("counter", F.lit(counter)).withColumn("writer", F.lit(writer))
-              .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        self._write(df, self.root)
+        self._write(deltas.withColumn("counter", F.lit(counter)), writer, batch_id)
 
     def write_counters(self, deltas: DataFrame, writer: str, batch_id: int) -> None:
         """Store one batch's deltas of several counters at once (a ``counter`` column).
@@ -63,21 +72,18 @@ class CounterStore:
         One job replaces this batch's partition in every counter table named in
         the rows, so the tables are written together.
         """
-        df = deltas.withColumn("writer", F.lit(writer)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._write(df, self.root)
+        self._write(deltas, writer, batch_id)
 
     def write_history(self, increments: DataFrame) -> None:
         """Store many batches at once from rows of (writer, batch_id, counter, row_key, delta).
 
-        Rows repeated by replayed deliveries are stored once.
+        Rows repeated by replayed deliveries are stored once. Readers see all of the
+        batches or none.
         """
-        # Batches are small but many, and creating their folders takes the time: a stated number of
-        # tasks keeps adaptive execution from leaving them all to one or two.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self._write(ops.distinct_deltas(increments).repartition(tasks, "counter", "writer", "batch_id"), self.root)
+        snapshots.publish(ops.distinct_deltas(increments), f"{self.root}/{HISTORY}", partition_by=("counter",))
 
     def deltas(self, counter: str) -> DataFrame:
-        """All stored deltas of one counter, with their writer and batch id.
+        """Deltas of one counter that were stored batch by batch, with their writer and batch id.
 
         The partition columns are read with declared types, so a writer named
         like a number ('007') keeps its exact name.
@@ -90,17 +96,30 @@ class CounterStore:
             for f in inferred.fields])
         return self.spark.read.schema(declared).option("basePath", table).parquet(table)
 
+    def _deliveries(self) -> list[DataFrame]:
+        """Rows of ``STORED_SCHEMA`` as they lie: those stored batch by batch, and those of all loads."""
+        history = f"{self.root}/{HISTORY}"
+        tables, loads = [self.table(c) for c in self.counters()], snapshots.complete_versions(self.spark, history)
+        frames = []
+        if tables:
+            frames.append(self.spark.read.schema(STORED_SCHEMA).option("basePath", self.root).parquet(*tables))
+        if loads:
+            rows = self.spark.read.schema(f"{STORED_SCHEMA}, v bigint").option("basePath", history).parquet(*loads)
+            frames.append(rows.withColumn("stored", F.col("v")).drop("v"))
+        return [f.select("counter", "writer", "batch_id", "row_key", "delta", F.coalesce("stored", F.lit(0)).alias("stored"))
+                for f in frames]
+
     def all_deltas(self) -> DataFrame:
-        """Stored deltas of every counter as (counter, writer, batch_id, row_key, delta)."""
-        frames = [self.deltas(c).select(F.lit(c).alias("counter"), "writer", "batch_id", "row_key", "delta")
-                  for c in self.counters()]
+        """Deltas of every counter as (counter, writer, batch_id, row_key, delta), each batch as delivered last."""
+        frames = self._deliveries()
         if not frames:
-            return self.spark.createDataFrame(
-                [], "counter string, writer string, batch_id bigint, row_key string, delta bigint")
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+            return self.spark.createDataFrame([], STORED_SCHEMA).drop("stored")
+        rows = reduce(DataFrame.union, frames)
+        # Few batches are delivered again, so the join side that names them is small.
+        again = (rows.groupBy(*BATCH).agg(F.min("stored").alias("first"), F.max("stored").alias("last"))
+                 .where("first < last").select(*[F.col(c).alias(f"_{c}") for c in BATCH], "last"))
+        same = reduce(lambda x, y: x & y, [F.col(c) == F.col(f"_{c}") for c in BATCH])
+        return rows.join(again, same & (F.col("stored") < F.col("last")), "left_anti").drop("stored")
 
     def merge(self, counts: DataFrame, writer: str) -> None:
         """Add counts (counter, row_key, click_count) as one batch named after their content.

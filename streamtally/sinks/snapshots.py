@@ -18,7 +18,8 @@ from streamtally.sinks import files
 MARKER = "_SUCCESS"
 
 
-def _version_of(path: str) -> int:
+def version_of(path: str) -> int:
+    """Number of a version folder."""
     name = path.rstrip("/").rsplit("/", 1)[-1]
     return int(name.split("=", 1)[1])
 
@@ -28,12 +29,12 @@ def complete_versions(spark: SparkSession, table: str, part: str = "") -> list[s
     suffix = f"/{part}" if part else ""
     markers = files.glob(spark, f"{table}/v=*{suffix}/{MARKER}")
     folders = {m.rsplit("/", 2 if part else 1)[0] for m in markers}
-    return sorted(folders, key=_version_of)
+    return sorted(folders, key=version_of)
 
 
 def next_version(spark: SparkSession, table: str) -> str:
     """Folder for a new version, numbered above every existing one."""
-    existing = [_version_of(p) for p in files.glob(spark, f"{table}/v=*")]
+    existing = [version_of(p) for p in files.glob(spark, f"{table}/v=*")]
     number = max([time.time_ns() // 1000] + [v + 1 for v in existing])
     return f"{table}/v={number}"
 

@@ -191,3 +191,29 @@ def test_merges_of_other_counts_add_up_and_repeats_do_not(spark, scratch):
     for batch in (first, second):
         store.merge(batch, "merge")
     assert totals_of(store.totals()) == {("a", "k"): 7}
+
+
+def long_history(spark, root):
+    store = CounterStore(spark, root)
+    store.write_history(increments(spark, [("w", b, "a", "k", 1) for b in range(200)]))
+    return store
+
+
+def test_merge_into_a_long_history_reads_few_files(spark, scratch):
+    store = long_history(spark, f"{scratch}/counters")
+    store.merge(spark.createDataFrame([("a", "k", 5)], "counter string, row_key string, click_count long"), "merge")
+    assert len(store.all_deltas().inputFiles()) < 50
+    assert totals_of(store.totals()) == {("a", "k"): 205}
+
+
+def test_last_delivery_of_a_batch_counts(spark, scratch):
+    store = CounterStore(spark, f"{scratch}/counters")
+    one = "row_key string, delta long"
+    store.write_history(increments(spark, [("w", 0, "a", "k", 1), ("w", 0, "a", "j", 1), ("w", 1, "a", "k", 1)]))
+    store.write_batch(spark.createDataFrame([("k", 10)], one), "a", "w", 0)
+    assert totals_of(store.totals()) == {("a", "k"): 11}
+    store.write_history(increments(spark, [("w", 0, "a", "k", 100)]))
+    assert totals_of(store.totals()) == {("a", "k"): 101}
+    store.write_batch(spark.createDataFrame([("k", 1000)], one), "a", "w", 0)
+    store.compact()
+    assert totals_of(store.totals()) == {("a", "k"): 1001}
