@@ -217,3 +217,12 @@ def test_last_delivery_of_a_batch_counts(spark, scratch):
     store.write_batch(spark.createDataFrame([("k", 1000)], one), "a", "w", 0)
     store.compact()
     assert totals_of(store.totals()) == {("a", "k"): 1001}
+
+
+def test_totals_after_compacting_a_long_history_read_few_files(spark, scratch):
+    store = long_history(spark, f"{scratch}/counters")
+    store.compact()
+    store.write_history(increments(spark, [("w", b, "a", "k", 1) for b in range(100, 300)]))
+    totals = store.totals()
+    assert len(totals.inputFiles()) < 100
+    assert totals_of(totals) == {("a", "k"): 300}
