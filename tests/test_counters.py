@@ -1,5 +1,6 @@
 """Counter stores: replay safety, lookups, prefix scans, compaction, merges and cells."""
 
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -147,7 +148,6 @@ def test_totals_after_compaction_read_only_newer_batches(spark, scratch):
 
 
 def test_committed_marks_from_checkpoint(spark, scratch):
-    import os
     store = CounterStore(spark, f"{scratch}/counters")
     os.makedirs(f"{scratch}/ck/commits")
     for n in (0, 1, 2):
@@ -226,3 +226,10 @@ def test_totals_after_compacting_a_long_history_read_few_files(spark, scratch):
     totals = store.totals()
     assert len(totals.inputFiles()) < 100
     assert totals_of(totals) == {("a", "k"): 300}
+
+
+def test_compaction_of_a_long_history_leaves_few_files(spark, scratch):
+    store = long_history(spark, f"{scratch}/counters")
+    store.compact()
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(scratch) for name in names) < 100
+    assert [(r.click_count, r.batches) for r in store.compacted().collect()] == [(200, 200)]
