@@ -233,3 +233,9 @@ def test_compaction_of_a_long_history_leaves_few_files(spark, scratch):
     store.compact()
     assert sum(name.endswith(".parquet") for _, _, names in os.walk(scratch) for name in names) < 100
     assert [(r.click_count, r.batches) for r in store.compacted().collect()] == [(200, 200)]
+
+
+def test_increments_of_a_long_history_read_few_files(spark, scratch):
+    store = long_history(spark, f"{scratch}/counters")
+    assert len(store.totals().inputFiles()) < 50
+    assert totals_of(store.totals()) == {("a", "k"): 200}
