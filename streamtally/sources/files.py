@@ -16,6 +16,9 @@ AGENT_EVENT_SCHEMA = StructType([
     StructField("landed", TimestampType()),
 ])
 
+# Text that one micro-batch of landed files takes at most, unless a single file is larger.
+BATCH_BYTES = 256 << 20
+
 
 def text_file_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                     stream: bool = True) -> DataFrame:
@@ -40,12 +43,12 @@ def landed_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: i
     Lines end at line feeds only, so a carriage return stays part of its line;
     empty lines are kept. ``landed`` is the file's modification time, the moment
     it landed in the folder; ``file_path`` names the file. Each file is read
-    once and files present at the start are read too.
+    once and files present at the start are read too. A micro-batch takes files up to
+    ``BATCH_BYTES`` in all, or up to a stated number of files.
     """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     reader = (spark.readStream.format("text").option("lineSep", "\n")
-              .option("recursiveFileLookup", True))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("recursiveFileLookup", True).option(*limit))
     return reader.load(folder).select(
         "value", F.col("_metadata.file_modification_time").alias("landed"),
         F.col("_metadata.file_path").alias("file_path"))

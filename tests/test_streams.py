@@ -198,6 +198,18 @@ def test_landed_lines_keep_carriage_returns(spark, scratch):
                    ("day/a.txt", 2, ""), ("day/a.txt", 3, "  z\t")]
 
 
+def test_many_small_files_need_few_micro_batches(spark, scratch):
+    from streamtally.streaming import intake
+    os.makedirs(f"{scratch}/landing")
+    for i in range(250):
+        with open(f"{scratch}/landing/{i}", "w", encoding="utf-8") as fh:
+            fh.write(f"line {i}\n")
+    with intake.few_listing_tasks(spark):
+        intake.start_landed_lines(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 250
+    assert [n for n in os.listdir(f"{scratch}/ck/commits") if n.isdigit()] == ["0"]
+
+
 def test_lines_of_files_in_many_splits_are_numbered(spark, scratch):
     from streamtally.streaming import intake
     folder = f"{scratch}/landing"
