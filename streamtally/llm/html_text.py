@@ -6,7 +6,8 @@ have the same occurrence vector and form an equivalence class. A class with seve
 containers on enough pages is the site's template. Smaller classes nest in its slots:
 parts that only some pages have, known by a container of their own or by one whose
 whole text recurs. The text blocks in all these classes are fixed text. What remains
-in the slots is the page's own text, of which the article's slots are taken.
+in the slots is the page's own text, of which the article's slots are taken: the parts
+marked as an article that hold such text, or all slots if there are none.
 """
 
 from __future__ import annotations
@@ -43,11 +44,11 @@ SIDE_NAMES = frozenset(
 INNER_SIDE_NAMES = SIDE_NAMES - frozenset("alert alerts login menu navigation notice notices search social toolbar".split())
 
 
-def page_tokens(page: str | None) -> tuple[list[tuple[str, slice]], list[tuple[str, str, bool, bool]]]:
-    """A page's containers as (path, their blocks), and its blocks as (path, text, in a side part, in the article)."""
+def page_tokens(page: str | None) -> tuple[list[tuple[str, slice]], list[tuple[str, str, bool, int]]]:
+    """A page's containers as (path, their blocks), and its blocks as (path, text, in a side part, article's number or 0)."""
     containers: list[tuple[str, slice]] = []
-    blocks: list[tuple[str, str, bool, bool]] = []
-    open_parts: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
+    blocks: list[tuple[str, str, bool, int]] = []
+    open_parts: list[tuple[str, str, bool, int, int]] = [("", "", False, 0, 0)]
 
     def close_parts(depth: int) -> None:
         containers.extend((path, slice(first, len(blocks))) for _, path, _, _, first in open_parts[depth:])
@@ -89,8 +90,8 @@ def page_tokens(page: str | None) -> tuple[list[tuple[str, slice]], list[tuple[s
         named_so = bool(words) and words <= INNER_SIDE_NAMES if main else not SIDE_NAMES.isdisjoint(words)
         side = side or name in SIDE_PARTS or (name == "header" and not main) or (
             name not in ("body", "article", "main") and named_so)
-        open_parts.append((name, path, side, main or name in ("article", "main") or named == "main",
-                           len(blocks)))
+        marked = name in ("article", "main") or named == "main"
+        open_parts.append((name, path, side, main or (len(blocks) + 1 if marked else 0), len(blocks)))
     text.append(page[at:])
     close_block()
     close_parts(1)
@@ -104,8 +105,11 @@ def token(path: str, text: str = "") -> int:
 
 def main_text(page: str | None, fixed: frozenset[int]) -> str:
     """The page's own article text, its blocks parted by an empty line."""
-    own = [b for b in page_tokens(page)[1] if not b[2]]
-    article = [b for b in own if b[3]] or [b for b in own if token(b[0], b[1]) not in fixed]
+    blocks = [b for b in page_tokens(page)[1] if not b[2]]
+    own = [b for b in blocks if token(b[0], b[1]) not in fixed]
+    # A marked part with nothing but template text is no slot. Where that holds for all of them, the article is a copy.
+    slots = {b[3] for b in own if b[3]} or {b[3] for b in blocks if b[3]}
+    article = [b for b in blocks if b[3] in slots] if slots else own
     return "\n\n".join(b[1] for b in article)
 
 
@@ -152,9 +156,9 @@ def extract_main_text(df: DataFrame, key: str = "page_id", url: str = "url", pag
     """(key, url, text) for every page: the article without menus, notices, adverts and other side parts.
 
     Character references are decoded, white space within a block becomes one space,
-    and blocks are joined in page order by an empty line. If no container is marked as
-    the article, all text outside side parts and outside the site's fixed text is
-    taken. Null and empty pages have an empty text. Pages without a readable host share
+    and blocks are joined in page order by an empty line. Containers marked as an article
+    are taken whole unless the site's fixed text is all they hold. If none is marked, all text
+    outside side parts and outside the site's fixed text is taken. Null and empty pages have an empty text. Pages without a readable host share
     one site; sites with few pages have no fixed text. Repeated rows stay; other columns
     are ignored; an empty table gives an empty one.
     """

@@ -49,6 +49,13 @@ def test_copies_of_an_article_keep_their_text(spark):
     assert {(r.page_id < 20, r.text) for r in found.collect()} == {(True, "Same story\n\ntold again"), (False, "Same story")}
 
 
+def test_marked_parts_with_template_text_only_are_no_article(spark):
+    rows = [(i, f"http://a.example/{i}", f"<nav><ul><li>Home</ul></nav><article><h1>Story {i}</h1><p>Told here</article>"
+             "<div><article><p>Become a member</article></div>") for i in range(12)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i}\n\nTold here" for i in range(12)}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "http://A.example/x#top", "2026-05-01 10:00:00", 200, {"ETag": '"1"', "Date": "a", "Content-Type": "text/html"}, "one"),
