@@ -14,7 +14,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,16 +118,18 @@ def learn_trigrams(labelled: DataFrame, languages: tuple[str, ...]) -> np.ndarra
 def with_likelihoods(df: DataFrame, table: np.ndarray, text: str, name: str) -> DataFrame:
     """Add ``name``: log-likelihoods of the text per row of ``table``, the best being 0; null without letters."""
 
-    @F.pandas_udf("array<double>")
-    def likelihoods(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # The texts stay in Arrow's memory: as Python strings and back, a batch would take several times its size.
+    @F.arrow_udf("array<double>")
+    def likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = []
-            for _, buckets, lengths, _ in trigrams(pa.array(batch, pa.string())):
+            found = [np.empty((0, len(table)))]
+            for _, buckets, lengths, _ in trigrams(batch):
                 ends = np.concatenate(([0], np.cumsum(lengths)))
                 sums = [np.concatenate(([0.0], np.cumsum(row[buckets], dtype=np.float64)))[ends] for row in table]
                 per_row = np.diff(np.stack(sums, axis=1), axis=0) * TRIGRAM_WEIGHT
-                found.extend((per_row - per_row.max(axis=1, keepdims=True)).tolist())
-            yield pd.Series(found, dtype=object)
+                found.append(per_row - per_row.max(axis=1, keepdims=True))
+            values = np.concatenate(found)
+            yield pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * len(table), values.ravel())
 
     letters = F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False))
     return df.withColumn(name, F.when(letters, likelihoods(F.col(f"`{text}`"))))
