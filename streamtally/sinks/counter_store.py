@@ -153,6 +153,16 @@ class CounterStore:
         later = deltas.groupBy("counter", "row_key").agg(F.sum("delta").cast("bigint").alias("click_count"))
         return later if version is None else ops.merge_totals(self.compacted(), later)
 
+    def totals_of(self, batches: DataFrame) -> DataFrame:
+        """Totals of the listed batches (counter, writer, batch_id) alone, and how many of them touched each key.
+
+        A list of batches takes a hundred times its stored size in memory. Spark would
+        broadcast it by the stored size, so the join is by shuffle.
+        """
+        return (self.all_deltas().join(batches.hint("merge"), BATCH, "left_semi").groupBy("counter", "row_key")
+                .agg(F.sum("delta").cast("bigint").alias("click_count"),
+                     F.countDistinct("writer", "batch_id").alias("batches")))
+
     def compact(self, committed: DataFrame | None = None) -> str:
         """Add committed batches to the last snapshot and publish the new one. Returns its version.
 
@@ -172,9 +182,7 @@ class CounterStore:
         covered = batches if before is None else batches.union(
             self.spark.read.schema(COVERED_SCHEMA).parquet(f"{before}/batches"))
         covered.write.mode("errorifexists").parquet(f"{version}/batches")
-        totals = (self.all_deltas().join(batches, BATCH, "left_semi").groupBy("counter", "row_key")
-                  .agg(F.sum("delta").cast("bigint").alias("click_count"),
-                       F.countDistinct("writer", "batch_id").alias("batches")))
+        totals = self.totals_of(batches)
         if before is not None:
             totals = (totals.union(self.spark.read.parquet(f"{before}/totals").select(*totals.columns))
                       .groupBy("counter", "row_key").agg(F.sum("click_count").alias("click_count"),

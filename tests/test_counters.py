@@ -239,3 +239,16 @@ def test_increments_of_a_long_history_read_few_files(spark, scratch):
     store = long_history(spark, f"{scratch}/counters")
     assert len(store.totals().inputFiles()) < 50
     assert totals_of(store.totals()) == {("a", "k"): 200}
+
+
+def joins_of(df, kind):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Join" in line and kind in line]
+
+
+def test_compaction_does_not_broadcast_its_list_of_batches(spark, scratch):
+    store = long_history(spark, f"{scratch}/counters")
+    totals = store.totals_of(spark.read.parquet(f"{store.compact()}/batches"))
+    joins = joins_of(totals, "LeftSemi")
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert [(r.click_count, r.batches) for r in totals.collect()] == [(200, 200)]
