@@ -76,7 +76,8 @@ def counter_totals_after_compaction(spark: SparkSession, tables_dir: str) -> Dat
     store.write_history(increments.where(~early))
     store.write_history(replayed)
     before = F.coalesce("compacted_count", F.lit(0)).cast("bigint")
-    return store.totals().join(compacted, ["counter", "row_key"], "left").select(
+    # The snapshot has a row per key, so it is not broadcast, however small its files are.
+    return store.totals().join(compacted.hint("merge"), ["counter", "row_key"], "left").select(
         "counter", "row_key", before.alias("compacted_count"), (F.col("click_count") - before).alias("later_count"), "click_count")
 
 

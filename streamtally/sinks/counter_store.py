@@ -141,7 +141,7 @@ class CounterStore:
             return stored
         covered = self.spark.read.schema(COVERED_SCHEMA).parquet(f"{version}/batches")
         # Written as a comparison, from which Spark learns that it may skip the folders of covered batches.
-        return (stored.join(covered.withColumn("covered", F.lit(1)), BATCH, "left")
+        return (stored.join(covered.withColumn("covered", F.lit(1)).hint("merge"), BATCH, "left")
                 .where(F.coalesce("covered", F.lit(0)) == 0).drop("covered"))
 
     def totals(self) -> DataFrame:

@@ -252,3 +252,12 @@ def test_compaction_does_not_broadcast_its_list_of_batches(spark, scratch):
     joins = joins_of(totals, "LeftSemi")
     assert joins and all("SortMergeJoin" in line for line in joins)
     assert [(r.click_count, r.batches) for r in totals.collect()] == [(200, 200)]
+
+
+def test_totals_do_not_broadcast_the_list_of_compacted_batches(spark, scratch):
+    store = long_history(spark, f"{scratch}/counters")
+    store.compact()
+    store.write_history(increments(spark, [("w", b, "a", "k", 1) for b in range(100, 300)]))
+    joins = joins_of(store.totals(), "LeftOuter")
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert totals_of(store.totals()) == {("a", "k"): 300}
