@@ -10,6 +10,7 @@ overall by grouped aggregation, and each level is smoothed towards the one above
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Iterator
 
@@ -35,6 +36,18 @@ DECLARED_TRUST = 0.9
 SMOOTHING = 10.0
 
 
+def return_memory() -> None:
+    """Give memory that was freed in this process back to the system.
+
+    Spark keeps its Python workers for later tasks; until then they would hold as
+    much memory as their largest batch took, beside steps that need it in the JVM.
+    """
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call, and only it needs it.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def trigrams(batch: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, bytes]]:
     """Runs of rows: first row, trigram buckets of all their bytes, the rows' byte counts, and the bytes.
 
@@ -100,6 +113,8 @@ def learn_trigrams(labelled: DataFrame, languages: tuple[str, ...]) -> np.ndarra
                 rows = np.repeat(code[start:start + len(lengths)], lengths)
                 totals[:size] += np.bincount(rows * (BUCKETS + 1) + buckets, minlength=size)
                 totals[size:] += np.bincount(np.frombuffer(joined, np.uint8), minlength=256)
+        batch = rows = buckets = joined = None
+        return_memory()
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["cell", "n"])
 
@@ -130,6 +145,8 @@ def with_likelihoods(df: DataFrame, table: np.ndarray, text: str, name: str) ->
                 found.append(per_row - per_row.max(axis=1, keepdims=True))
             values = np.concatenate(found)
             yield pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * len(table), values.ravel())
+        batch = buckets = sums = None
+        return_memory()
 
     letters = F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False))
     return df.withColumn(name, F.when(letters, likelihoods(F.col(f"`{text}`"))))

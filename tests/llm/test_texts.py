@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import os
 import random
 import re
 import time
@@ -352,3 +353,17 @@ def test_toxicity_on_held_out_rows(spark, nothing):
     assert len(scores) == 242 and max(scores[900], scores[901]) < 0.5
     assert min(scores[i] for i in range(162, 240, 3)) > max(scores[i] for i in range(160, 240) if i % 3)
     assert toxicity.score_toxicity(nothing, labels).count() == 0
+
+
+def test_freed_memory_of_a_worker_returns_to_the_system():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    blocks = [b"x" * 100_000 for _ in range(2000)]
+    # The last block stays, so the memory below it is not at the heap's end.
+    del blocks[:-1]
+    held = resident()
+    language_id.return_memory()
+    assert held - resident() > 100_000_000
+    assert len(blocks) == 1
