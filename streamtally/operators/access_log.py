client_visits: parse the log once and sort each client's hours once

Symptom: Grouping clicks into visits wrote 16 times its input to shuffles and parsed every log line twice.
Evidence: Over 2.2 million records 15 exchanges wrote 1,009 MB. The join that adds earlier visits to a client's hours rebuilt its other side from the log, and every step dealt the clicks out by another key.
Fix: Clicks are dealt out once, by client and hour. Copies, pauses and first clicks are found in that one order, and both sides of the join read the same shuffle. keep_distinct can drop copies in a window that its caller needs anyway.
Effect: at 1 GB of input CPU 1522 -> 733 s, shuffle 10.46 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.48 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 470 -> 537 MB; at 6 GB of input CPU 6843 -> 3380 s, shuffle 62.35 -> 14.68 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 2.87 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 671 -> 571 MB; with hot keys, at 1 GB of input CPU 1472 -> 705 s, shuffle 10.46 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.48 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 470 -> 537 MB.

@@ -12,7 +12,9 @@ last, on the few columns they keep, which keeps the de-duplicating shuffle narro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from streamtally.functions import access_log as alf
@@ -105,13 +107,19 @@ def only(rows: DataFrame, columns: list[str], keep: Column) -> DataFrame:
     return rows.select(F.inline(F.array(parsed))).where(F.col("_keep")).drop("_keep")
 
 
-def keep_distinct(classified: DataFrame, columns: list[str], keep: Column) -> DataFrame:
+def keep_distinct(classified: DataFrame, columns: list[str], keep: Column, order: WindowSpec | None = None) -> DataFrame:
     """Distinct records (by topic, partition and offset) for which ``keep`` holds.
 
     Copies are exact, so grouping on the key and the kept columns drops them in a
-    hash aggregate; only rows to be kept are shuffled for it.
+    hash aggregate; only rows to be kept are shuffled for it. A caller that needs the rows
+    in a window anyway gives its ``order``, which must cover the key and all kept columns:
+    copies are then neighbours in it, and one shuffle and sort serve both steps.
     """
-    return only(classified, [*RECORD_KEY, *columns], keep).dropDuplicates()
+    rows = only(classified, [*RECORD_KEY, *columns], keep)
+    if order is None:
+        return rows.dropDuplicates()
+    copy = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.lag(c).over(order)) for c in rows.columns])
+    return rows.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
 
 
 def parse_access_log(records: DataFrame) -> DataFrame:

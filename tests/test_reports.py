@@ -1,6 +1,7 @@
 """Visits, click reports and repeated files on small made-up rows."""
 
 import datetime as dt
+import random
 
 from streamtally.operators import collectors, landed_files, reports, visits
 
@@ -34,6 +35,46 @@ def test_visits_cross_hours_and_midnight_and_end_at_pauses(spark):
     assert visits.client_visits(log.limit(0)).count() == 0
 
 
+def expected_visits(clicks, gap=1800):
+    """Visits of (ip, time, course, host) clicks, one client after the other; ties go by place in the list's partitions."""
+    found = []
+    placed = sorted((ip, dt.datetime.fromisoformat(time), i % 2, i, course, host) for i, (ip, time, course, host) in enumerate(clicks))
+    for n, (ip, at, _, _, course, host) in enumerate(placed):
+        if n == 0 or placed[n - 1][0] != ip or (at - placed[n - 1][1]).total_seconds() >= gap:
+            found.append([ip, at, at, 0, set(), course, host])
+        found[-1][2], found[-1][3] = at, found[-1][3] + 1
+        found[-1][4].add(course)
+    return sorted((ip, first, last, n, len(courses), course, host) for ip, first, last, n, courses, course, host in found)
+
+
+def test_visits_of_busy_and_rare_clients(spark):
+    draw = random.Random(7)
+    start = dt.datetime(2026, 5, 1, 22)
+    # Made up for the test: one client never rests, others come now and then, and many clicks share a second.
+    clicks = [(ip, str(start + dt.timedelta(seconds=draw.randrange(0, 8 * 3600, step))), draw.randrange(1, 6), draw.choice(["", "h", "g"]))
+              for ip, count, step in (("busy", 300, 60), ("b", 40, 1), ("c", 15, 600), ("", 5, 1)) for _ in range(count)]
+    log = records(spark, [click(time, ip=ip, course=course, referer=f"http://{host}/x" if host else "-")
+                          for ip, time, course, host in clicks])
+    for gap in (1800, 60, 3 * 3600):
+        assert sorted(tuple(r) for r in visits.client_visits(log, gap).collect()) == expected_visits(clicks, gap)
+
+
+def test_visits_leave_out_lines_that_are_no_clicks(spark):
+    good = records(spark, [click("2026-05-01 10:00:00")])
+    # Made up for the test: no line, an empty one, a day that does not exist and a page that is no course.
+    odd = [None, b"", b'a\t2026-02-30 10:00:00\t"GET /class/7.html HTTP/1.1"\t200\t-', b'a\t2026-05-01 10:10:00\t"GET /home HTTP/1.1"\t200\t-']
+    log = good.union(spark.createDataFrame([("t", 0, 10 + i, value, None) for i, value in enumerate(odd)], good.schema))
+    assert [(r.ip, r.clicks, r.courses) for r in visits.client_visits(log).collect()] == [("a", 1, 1)]
+
+
+def test_visits_parse_the_log_once(spark):
+    found = visits.client_visits(records(spark, [click("2026-05-01 10:50:00"), click("2026-05-01 11:10:00")]))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Scan ExistingRDD") == 1
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_completeness_counts_early_and_late_arrivals(spark):
     log = records(spark, [click("2026-05-02 00:01:00", arrival="2026-05-01 23:59:00"), click("2026-05-02 09:00:00"),
                           click("2026-05-02 09:00:00", arrival="2026-05-05 23:00:00"), click("2026-05-03 09:00:00")])
