@@ -96,8 +96,13 @@ class CounterStore:
             for f in inferred.fields])
         return self.spark.read.schema(declared).option("basePath", table).parquet(table)
 
-    def _deliveries(self) -> list[DataFrame]:
-        """Rows of ``STORED_SCHEMA`` as they lie: those stored batch by batch, and those of all loads."""
+    def _deliveries(self) -> tuple[list[DataFrame], bool]:
+        """Rows of ``STORED_SCHEMA`` as they lie: those stored batch by batch, and those of all loads.
+
+        Also whether they may hold several deliveries of a batch. A batch stored by itself
+        replaces its earlier delivery and a load holds each of its batches once, so that
+        takes two loads, or a load beside single batches.
+        """
         history = f"{self.root}/{HISTORY}"
         tables, loads = [self.table(c) for c in self.counters()], snapshots.complete_versions(self.spark, history)
         frames = []
@@ -107,14 +112,16 @@ class CounterStore:
             rows = self.spark.read.schema(f"{STORED_SCHEMA}, v bigint").option("basePath", history).parquet(*loads)
             frames.append(rows.withColumn("stored", F.col("v")).drop("v"))
         return [f.select("counter", "writer", "batch_id", "row_key", "delta", F.coalesce("stored", F.lit(0)).alias("stored"))
-                for f in frames]
+                for f in frames], bool(tables) + len(loads) > 1
 
     def all_deltas(self) -> DataFrame:
         """Deltas of every counter as (counter, writer, batch_id, row_key, delta), each batch as delivered last."""
-        frames = self._deliveries()
+        frames, repeated = self._deliveries()
         if not frames:
             return self.spark.createDataFrame([], STORED_SCHEMA).drop("stored")
         rows = reduce(DataFrame.union, frames)
+        if not repeated:
+            return rows.drop("stored")
         # Few batches are delivered again, so the join side that names them is small.
         again = (rows.groupBy(*BATCH).agg(F.min("stored").alias("first"), F.max("stored").alias("last"))
                  .where("first < last").select(*[F.col(c).alias(f"_{c}") for c in BATCH], "last"))

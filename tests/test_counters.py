@@ -206,6 +206,25 @@ def test_merge_into_a_long_history_reads_few_files(spark, scratch):
     assert totals_of(store.totals()) == {("a", "k"): 205}
 
 
+def test_totals_read_a_store_once_unless_it_may_repeat_batches(spark, scratch):
+    def scans(store):
+        return store.totals()._jdf.queryExecution().executedPlan().toString().count("FileScan parquet")
+
+    one = "row_key string, delta long"
+    single = CounterStore(spark, f"{scratch}/single")
+    for delta in (1, 10):  # the second delivery replaces the first
+        single.write_batch(spark.createDataFrame([("k", delta), (None, delta)], one), "a", "w", 0)
+    single.write_batch(spark.createDataFrame([("k", 100)], one), "a", "w", 1)
+    loaded = CounterStore(spark, f"{scratch}/loaded")
+    loaded.write_history(increments(spark, [("w", 0, "a", "k", 1), ("w", 0, "a", "k", 1), ("w", 1, "a", "k", 1)]))
+    assert totals_of(single.totals()) == {("a", "k"): 110, ("a", None): 10}
+    assert totals_of(loaded.totals()) == {("a", "k"): 2}
+    assert scans(single) == scans(loaded) == 1
+    for again in (3, 5):
+        loaded.write_history(increments(spark, [("w", 0, "a", "k", again)]))
+        assert totals_of(loaded.totals()) == {("a", "k"): again + 1}
+
+
 def test_last_delivery_of_a_batch_counts(spark, scratch):
     store = CounterStore(spark, f"{scratch}/counters")
     one = "row_key string, delta long"
