@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -18,15 +17,15 @@ def preview(stream: DataFrame, rows: int = 10, checkpoint: str | None = None,
     return writer.start()
 
 
-def show_batch(batch: DataFrame, batch_time, rows: int = 20, time_col: str | None = None) -> None:
+def show_batch(batch: DataFrame, batch_time, rows: int = 20, span: tuple | None = None) -> None:
     """Print a banner with the batch time, then up to ``rows`` rows of the batch.
 
-    With ``time_col`` the banner also gives the earliest and latest value of that
-    column, the intervals the batch covers.
+    With ``span`` the banner also gives the first and last interval the batch covers,
+    (None, None) for a batch without rows.
     """
     label = str(batch_time)
-    if time_col is not None:
-        first, last = batch.agg(F.min(time_col), F.max(time_col)).first()
+    if span is not None:
+        first, last = span
         label = f"{first} .. {last} ({batch_time})" if first is not None else label
     print("-" * 41)
     print(f"Time: {label}")

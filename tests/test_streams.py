@@ -77,6 +77,31 @@ def test_replayed_batch_and_failure_during_the_write(spark, sf0001, scratch, mon
         rows(ck.daily_referral_clicks(log), "row_key", "click_count")
 
 
+@pytest.mark.parametrize("start", [ws.start_interval_counts, ws.start_sql_interval_counts])
+def test_printing_a_batch_reads_its_stored_counts_once(spark, scratch, capsys, monkeypatch, start):
+    read, stored_batch = spark.sparkContext.accumulator(0), ws.stored_batch
+
+    def counted(like, path, batch_id):
+        def note(parts):
+            for part in parts:
+                read.add(part.num_rows)
+                yield part
+
+        return stored_batch(like, path, batch_id).coalesce(1).mapInArrow(note, like.schema)
+
+    monkeypatch.setattr(ws, "stored_batch", counted)
+    # The second file has no lines, the third one without a text.
+    times = [[(2, "b a"), (11, "a")], [], [(21, None)]]
+    for number, lines in enumerate(times):
+        rows_in = spark.createDataFrame([(dt.datetime(2026, 5, 1, 10, 0, s), text) for s, text in lines], "arrived timestamp, value string")
+        rows_in.coalesce(1).write.parquet(f"{scratch}/in/{number}")
+        stream = stream_files(spark, f"{scratch}/in/*", rows_in.schema)
+        start(stream, "arrived", f"{scratch}/out", f"{scratch}/ck", trigger=None, show=True).awaitTermination()
+    banners = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Time: ")]
+    assert banners == ["Time: 2026-05-01 10:00:00 .. 2026-05-01 10:00:10 (batch 0)", "Time: batch 1", "Time: batch 2"]
+    assert read.value == 3
+
+
 def test_word_streams_match_batch_and_survive_restart(spark, sf0001, scratch):
     lines = read_table(spark, sf0001, "text_lines")
     staged = f"{scratch}/staged"
